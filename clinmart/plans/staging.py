@@ -192,16 +192,22 @@ def encounter_copy_order(df: DataFrame, newest_first: str | None = None) -> list
     return order + [F.col(c).asc_nulls_first() for c in cols]
 
 
-def finish_encounters(filled: DataFrame, loaded_at=None, newest_first: str | None = None) -> DataFrame:
+def finish_encounters(
+    filled: DataFrame, loaded_at=None, newest_first: str | None = None, keep: list[str] | None = None
+) -> DataFrame:
     """Keep one row per (id, patient, date) and drop keys lacking a patient or
     a date (removing them before the shuffle gives the same rows), then add
-    the key and stamp."""
+    the key and stamp.  ``keep`` names extra columns to carry along; they
+    break remaining ties, after the published columns."""
     complete = filled.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
-    one = dedupe(complete, ENCOUNTER_KEY, encounter_copy_order(complete, newest_first))
+    extra = list(keep or [])
+    order = encounter_copy_order(complete, newest_first) + [F.col(c).asc_nulls_first() for c in extra]
+    one = dedupe(complete, ENCOUNTER_KEY, order)
     return one.select(
         F.col("encounter_id").alias("encounter_key"),
         *[F.col(c) for c in ENCOUNTER_COLUMNS[1:-1]],
         _stamp(loaded_at).alias("loaded_at"),
+        *[F.col(c) for c in extra],
     )
 
 

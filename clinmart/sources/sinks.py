@@ -1,8 +1,8 @@
 """Sinks: session views, catalog tables and lineage cuts.
 
-Tables are written through the session catalog (``saveAsTable``), so they land
-in the warehouse the cluster configures and are replaced in full on every
-write: a rerun never leaves earlier rows behind.
+Tables are written under the warehouse folder the cluster configures and
+registered in the session catalog; each write replaces the table in full, so a
+rerun never leaves earlier rows behind.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ def _qualified(spark: SparkSession, name: str, database: str | None) -> str:
     return f"`{db}`.`{name}`"
 
 
+def table_location(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """Where a published table's files live: ``<warehouse>/<database>.db/<name>``."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{database or DEFAULT_DATABASE}.db/{name}"
+
+
 def publish_table(
     df: DataFrame,
     name: str,
@@ -36,6 +42,10 @@ def publish_table(
 ) -> str:
     """Replace the stored table ``name`` with the rows of ``df``.
 
+    The rows are written (overwriting) as Parquet under the warehouse and the
+    table is (re)registered in the catalog over that location, so a rerun --
+    from this session or a new one -- replaces every earlier row.
+
     With ``cluster_by``, rows are range-partitioned and sorted on those
     columns before the write, so each file covers a narrow, non-overlapping key
     range and Parquet min/max statistics prune scans that filter on them.
@@ -43,18 +53,21 @@ def publish_table(
     """
     spark = df.sparkSession
     target = _qualified(spark, name, database)
+    path = table_location(spark, name, database)
     out = df
     if cluster_by:
         cols = list(cluster_by)
-        out = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
+        out = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
         out = out.sortWithinPartitions(*cols)
-    out.write.mode("overwrite").format("parquet").saveAsTable(target)
+    out.write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
     return target
 
 
 def read_published(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read a table written by :func:`publish_table`."""
-    return spark.table(_qualified(spark, name, database))
+    return spark.read.parquet(table_location(spark, name, database))
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
