@@ -22,7 +22,11 @@ from clinmart.operators import (
 )
 from clinmart.plans.quality import _date
 
-NO_NPI = F.col("provider_npi").isNull()
+
+
+def _no_npi():
+    """Rows whose provider NPI is still missing after the fill."""
+    return F.col("provider_npi").isNull()
 
 
 # --------------------------------------------------------------------------
@@ -34,8 +38,8 @@ def null_npi_summary(enc: DataFrame) -> DataFrame:
     """Rows, rows still lacking an NPI, rows with one, and the missing share."""
     return enc.agg(
         F.count(F.lit(1)).alias("total_encounters"),
-        F.count_if(NO_NPI).alias("remaining_null_npi"),
-        F.count_if(~NO_NPI).alias("filled_npi_count"),
+        F.count_if(_no_npi()).alias("remaining_null_npi"),
+        F.count_if(~_no_npi()).alias("filled_npi_count"),
     ).withColumn("pct_null_remaining", as_double(pct("remaining_null_npi", "total_encounters", 2)))
 
 
@@ -43,7 +47,7 @@ def null_npi_providers(enc: DataFrame) -> DataFrame:
     """Providers among the rows lacking an NPI.  The filter comes first, so
     ``pct_null`` is always 100."""
     return (
-        enc.where(NO_NPI)
+        enc.where(_no_npi())
         .groupBy("provider_name")
         .agg(F.count(F.lit(1)).alias("encounter_count"))
         .select(
@@ -59,7 +63,7 @@ def null_npi_providers(enc: DataFrame) -> DataFrame:
 def _per_provider(enc: DataFrame) -> DataFrame:
     """Rows and NPI gaps per provider name (NULL is one group)."""
     return enc.groupBy("provider_name").agg(
-        F.count(F.lit(1)).alias("encounter_count"), F.count_if(NO_NPI).alias("null_npi_count")
+        F.count(F.lit(1)).alias("encounter_count"), F.count_if(_no_npi()).alias("null_npi_count")
     )
 
 
@@ -71,7 +75,7 @@ def null_npi_verification(enc: DataFrame) -> DataFrame:
         pairs.groupBy("provider_name")
         .agg(
             F.sum("__n").alias("total_encounters"),
-            F.sum(F.when(NO_NPI, F.col("__n")).otherwise(0)).alias("all_null_encounters"),
+            F.sum(F.when(_no_npi(), F.col("__n")).otherwise(0)).alias("all_null_encounters"),
             F.count("provider_npi").alias("distinct_npi_values"),
             list_distinct("provider_npi").alias("npi_values"),
         )
@@ -108,7 +112,7 @@ def null_npi_sample(enc: DataFrame, n: int = 50) -> DataFrame:
         F.col("encounter_id").asc_nulls_last(),
         F.col("patient_id").asc_nulls_last(),
     ]
-    return top_k(enc.where(NO_NPI), order, n).select(*SAMPLE_COLUMNS)
+    return top_k(enc.where(_no_npi()), order, n).select(*SAMPLE_COLUMNS)
 
 
 def null_npi_impact(enc: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def null_npi_impact(enc: DataFrame) -> DataFrame:
     b = breakdown(
         enc,
         {"By Visit Type": "visit_type", "By Status": "encounter_status"},
-        [F.count(F.lit(1)).alias("total_encounters"), F.count_if(NO_NPI).alias("null_npi_count")],
+        [F.count(F.lit(1)).alias("total_encounters"), F.count_if(_no_npi()).alias("null_npi_count")],
     )
     return b.withColumn("pct_null", as_double(pct("null_npi_count", "total_encounters", 2)))
 
@@ -127,7 +131,7 @@ def null_npi_finding(enc: DataFrame) -> DataFrame:
         F.lit("Recommendation for Handling Remaining NULL NPIs").alias("finding"),
         F.lit("Providers with 100% NULL provider_npi cannot be matched to employee dimension").alias("issue"),
         F.lit("Consider excluding these encounters from provider-level metrics").alias("recommendation"),
-        F.count_if(NO_NPI).alias("affected_encounters"),
+        F.count_if(_no_npi()).alias("affected_encounters"),
         F.count(F.lit(1)).alias("total_encounters"),
     )
 
@@ -135,8 +139,8 @@ def null_npi_finding(enc: DataFrame) -> DataFrame:
 def null_npi_pareto(enc: DataFrame) -> DataFrame:
     """Each provider's share of all remaining gaps and the cumulative share,
     largest contributors first; equal counts share one cumulative value."""
-    per = enc.where(NO_NPI).groupBy("provider_name").agg(F.count(F.lit(1)).alias("null_npi_count"))
-    total = enc.agg(F.count_if(NO_NPI)).scalar()
+    per = enc.where(_no_npi()).groupBy("provider_name").agg(F.count(F.lit(1)).alias("null_npi_count"))
+    total = enc.agg(F.count_if(_no_npi())).scalar()
     with_total = per.withColumn("total_null_npi", total.cast("bigint"))
     out = pareto(with_total, "null_npi_count", F.col("total_null_npi"), 2)
     return out.select(
@@ -171,7 +175,7 @@ def null_npi_top_providers(enc: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` providers with the most gaps, with their own gap rate and share
     of all gaps; equal counts are ordered by name."""
     per = _per_provider(enc).where(F.col("null_npi_count") > 0)
-    total = enc.agg(F.count_if(NO_NPI)).scalar()
+    total = enc.agg(F.count_if(_no_npi())).scalar()
     order = [F.col("null_npi_count").desc(), F.col("provider_name").asc_nulls_last()]
     top = top_k(per, order, k)
     return top.select(
