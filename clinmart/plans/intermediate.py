@@ -9,10 +9,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinmart.functions import as_double, div_round, versus_benchmark
+from clinmart.functions import as_double, div_round, from_cents, to_cents, versus_benchmark
 from clinmart.operators import mean_of_amounts, median_of_amounts, period_rollup, running_total
 from clinmart.plans import sqltext as q
 from clinmart.plans.staging import employees_cte, encounters_cte
@@ -101,15 +101,39 @@ def service_line_benchmarks_of(output: DataFrame) -> DataFrame:
 def employee_cost_per_wrvu(employees: DataFrame, encounters: DataFrame) -> DataFrame:
     """Output and unit cost per employee against service-line peers.
 
-    Benchmarks are joined back with plain equality, so a NULL service line
-    gets NULL benchmarks and ``At Average``.  ``efficiency_ratio`` is cost over
-    the line's mean cost; ``efficiency_category`` compares cost with the line's
-    median (lower cost is ``Above Average``).
+    The peer statistics are window aggregates over the employee-grain table,
+    partitioned by service line: the per-employee output is computed once (a
+    join back to a grouped copy would re-run the encounter staging under a
+    different column pruning), and the cost mart's windows reuse the same
+    partitioning.  A NULL service line gets NULL benchmarks and
+    ``At Average``.  ``efficiency_ratio`` is cost over the line's mean cost;
+    ``efficiency_category`` compares cost with the line's median (lower cost
+    is ``Above Average``).
     """
     out = employee_output(employees, encounters)
-    bench = service_line_benchmarks_of(out).withColumnRenamed("service_line", "__line")
-    joined = out.join(bench, out["service_line"] == bench["__line"], "left")
-    return joined.select(
+    line = Window.partitionBy("service_line")
+    has_line = F.col("service_line").isNotNull()
+
+    def per_line(agg):
+        return F.when(has_line, agg.over(line))
+
+    cost = F.col("cost_per_wrvu")
+    wpf = F.col("wrvu_per_fte")
+    with_bench = out.select(
+        "*",
+        per_line(F.sum(cost)).alias("__cost_sum"),
+        per_line(F.count(cost)).alias("__cost_n"),
+        per_line(F.sum(wpf)).alias("__wpf_sum"),
+        per_line(F.count(wpf)).alias("__wpf_n"),
+        per_line(F.percentile(to_cents(cost), F.lit(0.5))).alias("__median_c"),
+        per_line(F.count(F.lit(1))).alias("employee_count"),
+    ).select(
+        "*",
+        div_round("__cost_sum", "__cost_n", 2).alias("avg_cost_per_wrvu"),
+        from_cents("__median_c").alias("median_cost_per_wrvu"),
+        div_round("__wpf_sum", "__wpf_n", 2).alias("avg_wrvu_per_fte"),
+    )
+    return with_bench.select(
         "employee_key",
         "full_name",
         "service_line",
@@ -122,7 +146,7 @@ def employee_cost_per_wrvu(employees: DataFrame, encounters: DataFrame) -> DataF
         as_double("avg_cost_per_wrvu").alias("service_line_avg_cost_per_wrvu"),
         as_double("median_cost_per_wrvu").alias("service_line_median_cost_per_wrvu"),
         as_double("avg_wrvu_per_fte").alias("service_line_avg_wrvu_per_fte"),
-        F.col("employee_count").alias("service_line_employee_count"),
+        F.col("employee_count").cast("bigint").alias("service_line_employee_count"),
         as_double(div_round("cost_per_wrvu", "avg_cost_per_wrvu", 2)).alias("efficiency_ratio"),
         versus_benchmark(F.col("cost_per_wrvu"), F.col("median_cost_per_wrvu")).alias("efficiency_category"),
     )
