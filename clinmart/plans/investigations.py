@@ -21,6 +21,10 @@ from clinmart.operators import (
     unmatched,
 )
 from clinmart.plans.quality import _date
+from clinmart.plans import sqltext as _q
+from clinmart.plans.intermediate import COST_CTE as _COST_CTE
+from clinmart.plans.staging import employees_cte as _employees_cte
+from clinmart.plans.staging import encounters_cte as _encounters_cte
 
 
 
@@ -296,3 +300,39 @@ def coverage_gap(emp: DataFrame, cost: DataFrame) -> DataFrame:
         gap.alias("no_encounter_gap"),
         as_double(pct(gap, "total_employees", 1)).alias("pct_no_encounter"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables)
+# --------------------------------------------------------------------------
+
+
+_ENC = "WITH" + _encounters_cte()
+
+NULL_NPI_SUMMARY_SQL = _ENC + f"""
+SELECT count(*) AS total_encounters, count(*) FILTER (WHERE provider_npi IS NULL) AS remaining_null_npi,
+       count(provider_npi) AS filled_npi_count,
+       {_q.ratio("count(*) FILTER (WHERE provider_npi IS NULL) * 100", "count(*)", 2)} AS pct_null_remaining
+FROM stage_encounters"""
+
+NULL_NPI_PROVIDERS_SQL = _ENC + """
+SELECT provider_name, count(*) AS encounter_count, count(*) AS null_npi_count, 100.0 AS pct_null,
+       'No known NPI in source data' AS reason
+FROM stage_encounters WHERE provider_npi IS NULL GROUP BY provider_name"""
+
+NULL_NPI_IMPACT_SQL = _ENC + f"""
+SELECT 'By Visit Type' AS dimension, visit_type AS dimension_value, count(*) AS total_encounters,
+       count(*) FILTER (WHERE provider_npi IS NULL) AS null_npi_count,
+       {_q.ratio("count(*) FILTER (WHERE provider_npi IS NULL) * 100", "count(*)", 2)} AS pct_null
+FROM stage_encounters GROUP BY visit_type
+UNION ALL
+SELECT 'By Status', encounter_status, count(*), count(*) FILTER (WHERE provider_npi IS NULL),
+       {_q.ratio("count(*) FILTER (WHERE provider_npi IS NULL) * 100", "count(*)", 2)}
+FROM stage_encounters GROUP BY encounter_status"""
+
+COVERAGE_GAP_SQL = "WITH" + _employees_cte() + "," + _encounters_cte() + "," + _COST_CTE + f""",
+t AS (SELECT (SELECT count(DISTINCT employee_key) FROM stage_employees) AS total_employees,
+             (SELECT count(DISTINCT employee_key) FROM employee_cost_per_wrvu) AS employees_with_encounters)
+SELECT total_employees, employees_with_encounters, total_employees - employees_with_encounters AS no_encounter_gap,
+       {_q.ratio("(total_employees - employees_with_encounters) * 100", "total_employees", 1)} AS pct_no_encounter
+FROM t"""

@@ -16,6 +16,8 @@ from clinmart.operators import (
     period_growth,
     top_k_per_group,
 )
+from clinmart.plans import sqltext as _q
+from clinmart.plans.marts import VOLUME_BASE as _VOLUME_BASE
 
 # --------------------------------------------------------------------------
 # Volume (input: encounter_volume_trend or monthly_encounter_volume)
@@ -261,3 +263,37 @@ def approx_salary_percentiles(employees: DataFrame, accuracy: int = 10000) -> Da
         "n_salaries",
         *[F.col("__q")[i].cast("decimal(18,0)").alias(name) for i, name in enumerate(["salary_p25", "salary_p50", "salary_p75"])],
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables)
+# --------------------------------------------------------------------------
+
+
+CANCELLATION_RATES_SQL = _VOLUME_BASE + f""",
+c AS (
+    SELECT visit_type,
+           CAST(sum(encounter_count) FILTER (WHERE encounter_status = 'COMPLETED') AS BIGINT) AS completed,
+           CAST(coalesce(sum(encounter_count) FILTER (WHERE encounter_status = 'CANCELLED'), 0) AS BIGINT) AS cancelled,
+           CAST(coalesce(sum(encounter_count) FILTER (WHERE encounter_status = 'NO-SHOW'), 0) AS BIGINT) AS no_show,
+           CAST(sum(encounter_count) AS BIGINT) AS total
+    FROM monthly_encounter_volume GROUP BY visit_type)
+SELECT visit_type, coalesce(completed, 0) AS completed, cancelled, no_show, total,
+       {_q.ratio('cancelled * 100', 'total', 1)} AS pct_cancelled, {_q.ratio('no_show * 100', 'total', 1)} AS pct_no_show
+FROM c"""
+
+VOLUME_BY_VISIT_TYPE_SQL = _VOLUME_BASE + f"""
+SELECT visit_type, CAST(sum(completed_visits) AS BIGINT) AS annual_visits,
+       {_q.hundredths_to_double(_q.rdiv('sum(CAST(round(avg_wrvu_per_encounter * 100) AS HUGEINT))',
+                                        'count(avg_wrvu_per_encounter)'))} AS avg_wrvu,
+       count(DISTINCT encounter_month) AS months_of_data
+FROM encounter_volume_trend GROUP BY visit_type"""
+
+MONTHLY_GROWTH_SQL = _VOLUME_BASE + f""",
+g AS (
+    SELECT encounter_month, visit_type, completed_visits,
+           lag(completed_visits) OVER (PARTITION BY visit_type ORDER BY encounter_month) AS prev_month
+    FROM encounter_volume_trend)
+SELECT encounter_month, visit_type, completed_visits, prev_month,
+       {_q.ratio('(completed_visits - prev_month) * 100', 'prev_month', 1)} AS pct_growth
+FROM g"""

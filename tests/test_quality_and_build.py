@@ -94,7 +94,7 @@ def test_merge_encounters_prefers_latest_delivery(spark, sf001):
         newest_first="LOADED_AT",
     )
     joined = latest.alias("u").join(merged.alias("m"), keys)
-    assert joined.where(F.col("u.encounter_status").eqNullSafe(F.col("m.encounter_status")) == False).count() == 0  # noqa: E712
+    assert joined.where(~F.col("u.encounter_status").eqNullSafe(F.col("m.encounter_status"))).count() == 0
 
 
 def test_build_all_models_replaces_tables(spark, sf0001):

@@ -5,7 +5,7 @@ NULLs, repeated rows and repeated keys."""
 import pytest
 
 from clinmart import jobs
-from clinmart.plans import intermediate, marts, profiling, schema_tests, staging
+from clinmart.plans import intermediate, investigations, marts, profiling, reports, schema_tests, staging
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -25,6 +25,13 @@ CASES = [
     ("raw_npi_null_rate", profiling.RAW_NPI_NULL_RATE_SQL, ()),
     ("raw_duplicate_encounter_ids", profiling.RAW_DUPLICATE_ENCOUNTER_IDS_SQL, ()),
     ("encounter_dedup_summary", profiling.ENCOUNTER_DEDUP_SUMMARY_SQL, ()),
+    ("null_npi_summary", investigations.NULL_NPI_SUMMARY_SQL, ()),
+    ("null_npi_providers", investigations.NULL_NPI_PROVIDERS_SQL, ()),
+    ("null_npi_impact", investigations.NULL_NPI_IMPACT_SQL, ()),
+    ("coverage_gap", investigations.COVERAGE_GAP_SQL, ()),
+    ("cancellation_rates", reports.CANCELLATION_RATES_SQL, ()),
+    ("volume_by_visit_type", reports.VOLUME_BY_VISIT_TYPE_SQL, ()),
+    ("monthly_growth", reports.MONTHLY_GROWTH_SQL, ()),
 ]
 
 
