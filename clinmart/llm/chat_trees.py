@@ -69,7 +69,7 @@ def root_paths(links: DataFrame) -> DataFrame:
     paths = leaves.select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("distance"))
     for i, jump in enumerate(jumps):
         further = paths.join(jump, "message_id").select("leaf", F.col("up").alias("message_id"), F.col("distance") + 2**i)
-        paths = paths.union(further)
+        paths = materialize(paths.union(further))
     return paths
 
 
@@ -94,7 +94,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         unique.select("message_id", "parent_id").join(present, "parent_id", "left")
         .select("message_id", F.when(F.col("_there"), F.col("parent_id")).alias("parent_id"))
     )
-    paths = materialize(root_paths(materialize(links)))
+    paths = root_paths(materialize(links))
     rank = Window.partitionBy("tree_id").orderBy(F.desc("_score"), "leaf")
     chosen = (
         paths.join(unique.select("message_id", "score"), "message_id")

@@ -82,7 +82,7 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(rows)
     sizes = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, (counts > 0).astype(np.int64))
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    factors = [mix64(np.array([i + 1], dtype=np.uint64))[0] | _U(1) for i in range(SHINGLE_WORDS)]
+    factors = mix64(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | _U(1)
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS - 1, dtype=np.uint64)])
     total = np.zeros(len(words), dtype=np.uint64)
     for i, factor in enumerate(factors):
@@ -91,7 +91,7 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     out = total[at]
     for row in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):
         short = words[rows[row] : rows[row + 1]]
-        out[bounds[row]] = sum((w * f for w, f in zip(short, factors)), _U(0)) + _U(len(short))
+        out[bounds[row]] = np.sum(short * factors[: len(short)]) ^ _U(len(short))
     return mix64(out), bounds
 
 
