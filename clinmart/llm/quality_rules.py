@@ -121,14 +121,17 @@ def score_documents(docs: DataFrame, log_ratios: list[float], min_log_ratio: flo
             "log_ratio",
             F.aggregate("_buckets", F.lit(0.0), lambda total, b: total + F.get(table, b)) / grams,
         )
+        # A condition on the verdict must not be moved below this point: it would carry the
+        # array expressions along and evaluate them once per word. Row numbers hold it here.
+        .withColumn("_row", F.monotonically_increasing_id())
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         )
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
+        .withColumn("kept", (F.col("_row") >= 0) & ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
     )
-    return df.drop("_words", "_hashes", "_windows", "_sorted", "_starts", "_lines", "_buckets")
+    return df.drop("_words", "_hashes", "_windows", "_sorted", "_starts", "_lines", "_buckets", "_row")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
