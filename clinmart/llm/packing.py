@@ -28,7 +28,7 @@ END_ID = 1
 SHARD_DOCUMENTS = 512
 SHARD_TOKENS = 2_000_000
 K1, B = 1.2, 0.75
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
