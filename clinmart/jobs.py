@@ -19,7 +19,7 @@ from clinmart.sources import (
     read_encounter_updates,
     read_encounters,
 )
-from clinmart.sources.sinks import publish_table, read_published
+from clinmart.sources.sinks import publish_table, publish_view, read_published, table_exists
 
 
 class Models:
@@ -150,8 +150,9 @@ def merge_encounter_updates(spark, data_dir):
 
 
 def staging_freshness(spark, data_dir, database=None):
-    """Stores the staged encounter table, then reports its latest load stamp."""
-    publish_table(Models(spark, data_dir).encounters, "stage_encounters", database=database)
+    """The latest load stamp of the stored staged encounter table, which is stored first only if there is none."""
+    if not table_exists(spark, "stage_encounters", database):
+        publish_table(Models(spark, data_dir).encounters, "stage_encounters", database=database)
     return build.staging_freshness(read_published(spark, "stage_encounters", database))
 
 
@@ -159,21 +160,23 @@ def staging_freshness(spark, data_dir, database=None):
 
 
 def quality_checks_employees(spark, data_dir, as_of=None):
-    return quality.quality_checks_employees(Models(spark, data_dir).employees, as_of)
+    checks = quality.quality_checks_employees(Models(spark, data_dir).employees, as_of)
+    return publish_view(checks, "quality_checks_employees")
 
 
 def quality_checks_encounters(spark, data_dir, as_of=None):
-    return quality.quality_checks_encounters(Models(spark, data_dir).encounters, as_of)
+    checks = quality.quality_checks_encounters(Models(spark, data_dir).encounters, as_of)
+    return publish_view(checks, "quality_checks_encounters")
 
 
 def quality_checks_intermediate(spark, data_dir):
     m = Models(spark, data_dir)
-    return quality.quality_checks_intermediate(m.monthly, m.cost)
+    return publish_view(quality.quality_checks_intermediate(m.monthly, m.cost), "quality_checks_intermediate")
 
 
 def quality_checks_mart(spark, data_dir):
     m = Models(spark, data_dir)
-    return quality.quality_checks_mart(m.trend, m.mart)
+    return publish_view(quality.quality_checks_mart(m.trend, m.mart), "quality_checks_mart")
 
 
 def audit_employees(spark, data_dir, as_of=None):

@@ -1,7 +1,6 @@
 """Reusable DataFrame operators.  They take column names, so they work on any
-table; the plans bind them to the clinical schema.  Operators stay lazy:
-none collects rows to the driver, and only :func:`fill_from_lookup` runs a
-(small) job of its own, to check the size of the lookup it may broadcast."""
+table; the plans bind them to the clinical schema.  Operators stay lazy: none
+runs a job of its own or collects rows to the driver."""
 
 from clinmart.operators.records import (
     latest_per_key,

@@ -39,7 +39,10 @@ def percentile_of_amounts(col: Column | str, p: float, digits: int = 2) -> Colum
     value per group, so the buffer grows with distinct amounts, not rows.
     """
     cents = F.percentile(to_cents(col), F.lit(p))
-    return F.round(from_cents(cents), digits) if digits < 2 else from_cents(cents)
+    if digits >= 2:
+        return from_cents(cents)
+    # Interpolated hundredths keep their quarters here, so that only one rounding takes place.
+    return F.round(cents.cast("decimal(22,2)") / F.lit(100).cast("decimal(3,0)"), digits)
 
 
 def median_of_amounts(col: Column | str, digits: int = 2) -> Column:

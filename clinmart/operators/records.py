@@ -5,16 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# Largest lookup (in rows) that fill_from_lookup ships to every task.  A
-# name-to-identifier row is well under 100 bytes, so this caps the broadcast
-# near 100 MB; larger lookups take the shuffle join instead.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
@@ -77,12 +71,6 @@ def most_frequent(
     )
 
 
-def _small_enough(lookup: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Persist the lookup and count it: the size check that gates a broadcast."""
-    kept = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count() <= max_rows
-
-
 def fill_from_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -91,37 +79,23 @@ def fill_from_lookup(
     lookup_key: str,
     lookup_value: str,
     out: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """``out`` = ``value`` when present, else the lookup's value for ``key``.
 
     A present value is never overwritten and a NULL key gets no fill.  The
-    lookup is size-checked first: up to ``max_broadcast_rows`` it is
-    broadcast, so the large side is filled in place without a shuffle.  A
-    larger lookup is joined with a shuffle, and only rows that need a fill
-    take part in it; the others bypass the join.
+    lookup is read with the query, never kept between queries, so a replaced
+    feed is filled from its own values.  Adaptive execution broadcasts a small
+    lookup and splits the rows of a very frequent key.
     """
     lk = lookup.where(F.col(lookup_key).isNotNull() & F.col(lookup_value).isNotNull()).select(
         F.col(lookup_key).alias("__lk_key"), F.col(lookup_value).alias("__lk_value")
     )
-    lk, small = _small_enough(lk, max_broadcast_rows)
     # Output keeps df's column order, with ``out`` in place of ``value`` when
     # the names agree, else appended.
-    order = [out if c == value and out == value else c for c in df.columns]
-    if out not in order:
-        order.append(out)
-
-    def _fill(part: DataFrame, side: DataFrame) -> DataFrame:
-        joined = part.join(side, part[key] == side["__lk_key"], "left")
-        filled = F.coalesce(F.col(value), F.col("__lk_value"))
-        return joined.select(*[filled.alias(out) if c == out else F.col(c) for c in order])
-
-    if small:
-        return _fill(df, F.broadcast(lk))
-    needs = F.col(value).isNull() & F.col(key).isNotNull()
-    passthrough = df.where(F.col(value).isNotNull() | F.col(key).isNull())
-    passthrough = passthrough.select(*[F.col(value).alias(out) if c == out else F.col(c) for c in order])
-    return _fill(df.where(needs), lk).unionByName(passthrough)
+    order = list(df.columns) if out in df.columns else [*df.columns, out]
+    filled = F.coalesce(F.col(value), F.col("__lk_value"))
+    joined = df.join(lk, df[key] == lk["__lk_key"], "left")
+    return joined.select(*[filled.alias(out) if c == out else F.col(c) for c in order])
 
 
 def unmatched(df: DataFrame, other: DataFrame, on: str, other_on: str | None = None) -> DataFrame:

@@ -254,7 +254,7 @@ def approx_salary_percentiles(employees: DataFrame, accuracy: int = 10000) -> Da
     default bound is well inside 1% of ``n``.
     """
     s = F.col("annual_salary")
-    g = employees.where(s.isNotNull()).groupBy("department").agg(
+    g = employees.groupBy("department").agg(
         F.count(s).alias("n_salaries"),
         F.percentile_approx(s, [0.25, 0.5, 0.75], accuracy).alias("__q"),
     )

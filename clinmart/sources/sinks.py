@@ -72,7 +72,7 @@ def read_published(spark: SparkSession, name: str, database: str | None = None)
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
     db = database or DEFAULT_DATABASE
-    return spark.catalog.tableExists(name, db)
+    return spark.catalog.tableExists(f"{db}.{name}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

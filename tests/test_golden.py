@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from clinmart.plans import intermediate, investigations, marts, quality, staging
+from clinmart import jobs
+from clinmart.operators import metrics
+from clinmart.plans import intermediate, investigations, marts, quality, reports, staging
 from clinmart.sources.schemas import EMPLOYEE_SCHEMA, ENCOUNTER_SCHEMA
 
 D = Decimal
@@ -172,15 +174,28 @@ def test_null_stamp_counts_as_newest(spark):
     assert got["npi"] == "2"
 
 
-def test_large_lookup_takes_shuffle_join(spark, monkeypatch):
-    import clinmart.operators.records as records
-    monkeypatch.setattr(records, "MAX_BROADCAST_ROWS", 0)
-    raw = spark.createDataFrame(ENCOUNTERS, ENCOUNTER_SCHEMA)
-    lookup = staging.provider_npi_lookup(raw)
-    filled = records.fill_from_lookup(
-        staging.clean_encounters(raw), lookup, "provider_name", "provider_npi", "provider_name", "known_npi",
-        "provider_npi", max_broadcast_rows=0,
-    )
-    small = staging.fill_provider_npi(staging.clean_encounters(raw), lookup)
-    assert sorted(map(tuple, filled.collect()), key=repr) == sorted(map(tuple, small.collect()), key=repr)
-    assert filled.where(F.col("encounter_id") == "V2").first()["provider_npi"] == "1000000001"
+def test_missing_npis_come_from_the_feed_as_it_is_now(spark, tmp_path):
+    """A feed replaced between two runs of one session fills from its new values."""
+    def deliver(npi):
+        row = spark.createDataFrame(ENCOUNTERS, ENCOUNTER_SCHEMA).where("ENCOUNTER_ID = 'V1'")
+        known = row.withColumn("PROVIDER_NPI", F.lit(npi))
+        missing = row.withColumn("PROVIDER_NPI", F.lit(None).cast("string")).withColumn("ENCOUNTER_ID", F.lit("V9"))
+        known.union(missing).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "clinic_encounters.parquet"))
+        staged = jobs.stage_encounters(spark, str(tmp_path)).where("encounter_id = 'V9'")
+        return staged.first()["provider_npi"]
+
+    assert deliver("1000000001") == "1000000001"
+    spark.catalog.refreshByPath(str(tmp_path / "clinic_encounters.parquet"))
+    assert deliver("2000000002") == "2000000002"
+
+
+def test_departments_without_a_salary_have_null_percentiles(spark):
+    rows = spark.createDataFrame([("A", D("100")), ("A", D("300")), ("B", None)], "department string, annual_salary decimal(18,2)")
+    got = {r["department"]: r for r in reports.approx_salary_percentiles(rows).collect()}
+    assert got["A"]["n_salaries"] == 2 and got["B"]["n_salaries"] == 0
+    assert [v for k, v in got["B"].asDict().items() if k not in ("department", "n_salaries")] == [None] * (len(got["B"]) - 2)
+
+
+def test_percentiles_are_rounded_once(spark):
+    rows = spark.createDataFrame([(D("12.49"),), (D("12.50"),)], "x decimal(18,2)")
+    assert rows.agg(metrics.median_of_amounts("x", 0)).first()[0] == 12
