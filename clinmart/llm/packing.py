@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,14 @@ CACHED_WORDS = 600_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
+class Numbering(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordTokenizer:
     """Token ids of texts for a vocabulary that never joins characters across spaces.
 
@@ -51,7 +59,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._parts: dict[str, list[int]] = {}
-        self._words: dict[str, int] = {}
+        self._words = Numbering()
         self._sizes, self._ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint32)
 
     def _split(self, word: str) -> tuple[str, str]:
@@ -65,7 +73,6 @@ class WordTokenizer:
         encoded = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
         self._parts.update(zip(unseen, (e.ids for e in encoded)))
         ids = [self._parts[a] + self._parts[b] for a, b in pairs]
-        self._words.update(zip(words, range(len(self._words), len(self._words) + len(words))))
         self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
@@ -73,9 +80,9 @@ class WordTokenizer:
         if len(self._words) > CACHED_WORDS:
             self._forget()
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set(chain.from_iterable(words)) - self._words.keys()))
-        counts = np.fromiter(map(len, words), np.int64, len(words))
+        counts, known = np.fromiter(map(len, words), np.int64, len(words)), len(self._words)
         at = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        self._learn(list(islice(self._words, known, None)))
         sizes = self._sizes[at]
         ends = np.cumsum(sizes)
         starts = (np.cumsum(self._sizes) - self._sizes)[at]
