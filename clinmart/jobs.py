@@ -3,7 +3,8 @@
 ``data_dir`` holds the raw extracts as ``<name>.parquet`` (hr_employees,
 hr_employee_updates, clinic_encounters, encounter_updates).  Each function
 reads what it needs with the declared schemas, builds the plan and returns a
-DataFrame; only the build, refresh and freshness jobs store tables.
+DataFrame.  The six models, the merges, the build and the refresh also store
+their tables, each in place of its previous version.
 Parameters that the queries document (``as_of``, ``k``, ranks, ``band``,
 ``from_month``, ``category``) are keyword arguments with their defaults.
 """
@@ -12,13 +13,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinmart.plans import build, intermediate, investigations, marts, profiling, quality, reports, schema_tests, staging
+from clinmart.plans import (
+    build,
+    deliveries,
+    intermediate,
+    investigations,
+    marts,
+    profiling,
+    quality,
+    reports,
+    schema_tests,
+    staging,
+)
 from clinmart.sources import (
     read_employee_updates,
     read_employees,
     read_encounter_updates,
     read_encounters,
 )
+from clinmart.sources.tables import CLINIC_ENCOUNTERS, HR_EMPLOYEES, table_version
 from clinmart.sources.sinks import publish_table, publish_view, read_published, table_exists
 
 
@@ -80,28 +93,28 @@ class Models:
 # -- models ------------------------------------------------------------------
 
 
-def stage_employees(spark, data_dir):
-    return Models(spark, data_dir).employees
+def stage_employees(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).employees, "stage_employees", database)
 
 
-def stage_encounters(spark, data_dir):
-    return Models(spark, data_dir).encounters
+def stage_encounters(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).encounters, "stage_encounters", database)
 
 
-def monthly_encounter_volume(spark, data_dir):
-    return Models(spark, data_dir).monthly
+def monthly_encounter_volume(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).monthly, "monthly_encounter_volume", database)
 
 
-def employee_cost_per_wrvu(spark, data_dir):
-    return Models(spark, data_dir).cost
+def employee_cost_per_wrvu(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).cost, "employee_cost_per_wrvu", database)
 
 
-def encounter_volume_trend(spark, data_dir):
-    return Models(spark, data_dir).trend
+def encounter_volume_trend(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).trend, "encounter_volume_trend", database)
 
 
-def cost_per_wrvu_mart(spark, data_dir):
-    return Models(spark, data_dir).mart
+def cost_per_wrvu_mart(spark, data_dir, database=None):
+    return build.store_model(Models(spark, data_dir).mart, "cost_per_wrvu_mart", database)
 
 
 def stage_employees_default_fte(spark, data_dir):
@@ -135,18 +148,22 @@ def daily_refresh(spark, data_dir, database=None, as_of=None):
         read_employee_updates(spark, data_dir),
         read_encounters(spark, data_dir),
         read_encounter_updates(spark, data_dir),
+        feeds=(table_version(spark, data_dir, HR_EMPLOYEES), table_version(spark, data_dir, CLINIC_ENCOUNTERS)),
         database=database,
         as_of=as_of,
     )
 
 
-def merge_employee_updates(spark, data_dir):
-    versions = staging.current_employee_versions(staging.clean_employees(read_employees(spark, data_dir)))
-    return build.merge_employee_updates(versions, read_employee_updates(spark, data_dir))
+def merge_employee_updates(spark, data_dir, database=None):
+    feed = table_version(spark, data_dir, HR_EMPLOYEES)
+    raw, delivery = read_employees(spark, data_dir), read_employee_updates(spark, data_dir)
+    return deliveries.apply_employee_delivery(raw, delivery, feed, database)
 
 
-def merge_encounter_updates(spark, data_dir):
-    return build.merge_encounter_updates(read_encounters(spark, data_dir), read_encounter_updates(spark, data_dir))
+def merge_encounter_updates(spark, data_dir, database=None):
+    feed = table_version(spark, data_dir, CLINIC_ENCOUNTERS)
+    raw, delivery = read_encounters(spark, data_dir), read_encounter_updates(spark, data_dir)
+    return deliveries.apply_encounter_delivery(raw, delivery, feed, database)
 
 
 def staging_freshness(spark, data_dir, database=None):

@@ -1,9 +1,5 @@
-"""Build and refresh entry points, and the upserts of later deliveries.
+"""Build and refresh entry points.
 
-* :func:`merge_employee_updates` -- the newest version of every employee wins
-  wherever it arrived; stale updates change nothing.
-* :func:`merge_encounter_updates` -- new visits added, re-sent visits replaced
-  by their latest delivered copy; the NPI lookup counts rows of both.
 * :func:`build_all_models` -- stage both sources, build both intermediates
   and both marts in order, store each as a table, expose views, run the
   column tests and refresh the quality views.
@@ -21,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmart.plans import intermediate, marts, quality, schema_tests, staging
+from clinmart.plans import deliveries, intermediate, marts, quality, schema_tests, staging
 from clinmart.sources.sinks import publish_table, publish_view, read_published
 
 MODEL_ORDER = [
@@ -39,40 +35,10 @@ CLUSTERING = {
 }
 
 
-def merge_employee_updates(current_versions: DataFrame, delivery_raw: DataFrame, loaded_at=None) -> DataFrame:
-    """Staged roster after upserting a delivery into the newest versions.
-
-    ``current_versions`` is the newest cleaned version per employee before the
-    FTE rule (:func:`clinmart.plans.staging.current_employee_versions`), so an
-    employee dropped for a missing FTE is still known and an older delivered
-    version cannot take over.  The newest version wins whichever side holds
-    it; applying a delivery twice, or in parts, gives the same result.
-    """
-    merged = merged_employee_versions(current_versions, delivery_raw)
-    return staging.finish_employees(merged, loaded_at)
-
-
-def merged_employee_versions(current_versions: DataFrame, delivery_raw: DataFrame) -> DataFrame:
-    delivered = staging.clean_employees(delivery_raw)
-    return staging.current_employee_versions(current_versions.unionByName(delivered))
-
-
-def _stamped_feed(raw: DataFrame) -> DataFrame:
-    """Feed rows carry a NULL load stamp: earlier than any delivery."""
-    if "LOADED_AT" in raw.columns:
-        return raw
-    return raw.withColumn("LOADED_AT", F.lit(None).cast("timestamp_ntz"))
-
-
-def merge_encounter_updates(raw: DataFrame, delivery: DataFrame, loaded_at=None) -> DataFrame:
-    """Staged encounters over the feed and a delivery together: the NPI lookup
-    counts rows of both, and among rows sharing (id, patient, date) the one
-    with the latest LOADED_AT wins (feed rows count as earliest).  Re-sent keys
-    take the delivered values, new visits are added, repeats add nothing."""
-    rows = _stamped_feed(raw).unionByName(delivery.select(*_stamped_feed(raw).columns))
-    lookup = staging.provider_npi_lookup(rows)
-    filled = staging.fill_provider_npi(staging.clean_encounters(rows), lookup)
-    return staging.finish_encounters(filled, loaded_at, newest_first="LOADED_AT")
+def store_model(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Replace the stored table of a model, clustered where it is a mart, and read it back."""
+    publish_table(df, name, cluster_by=CLUSTERING.get(name), database=database)
+    return read_published(df.sparkSession, name, database)
 
 
 def _counts(spark: SparkSession, names, database) -> DataFrame:
@@ -86,33 +52,24 @@ def _counts(spark: SparkSession, names, database) -> DataFrame:
 
 
 def build_from_staged(
-    spark: SparkSession, database: str | None, as_of=None
+    spark: SparkSession, sources: dict[str, DataFrame], database: str | None, as_of=None
 ) -> DataFrame:
     """Build the intermediates and marts from the stored staged tables, store
-    them, run the column tests and refresh the quality views."""
+    them, run the column tests (those of the raw ``sources`` included) and
+    refresh the quality views."""
     emp = read_published(spark, "stage_employees", database)
     enc = read_published(spark, "stage_encounters", database)
     publish_view(emp, "stage_employees")
     publish_view(enc, "stage_encounters")
 
-    publish_table(intermediate.monthly_encounter_volume(enc), "monthly_encounter_volume", database=database)
-    publish_table(intermediate.employee_cost_per_wrvu(emp, enc), "employee_cost_per_wrvu", database=database)
-    monthly = read_published(spark, "monthly_encounter_volume", database)
-    cost = read_published(spark, "employee_cost_per_wrvu", database)
-    publish_table(
-        marts.encounter_volume_trend(monthly),
-        "encounter_volume_trend",
-        cluster_by=CLUSTERING["encounter_volume_trend"],
-        database=database,
-    )
-    publish_table(
-        marts.cost_per_wrvu_mart(cost), "cost_per_wrvu_mart", cluster_by=CLUSTERING["cost_per_wrvu_mart"], database=database
-    )
-    trend = read_published(spark, "encounter_volume_trend", database)
-    mart = read_published(spark, "cost_per_wrvu_mart", database)
+    monthly = store_model(intermediate.monthly_encounter_volume(enc), "monthly_encounter_volume", database)
+    cost = store_model(intermediate.employee_cost_per_wrvu(emp, enc), "employee_cost_per_wrvu", database)
+    trend = store_model(marts.encounter_volume_trend(monthly), "encounter_volume_trend", database)
+    mart = store_model(marts.cost_per_wrvu_mart(cost), "cost_per_wrvu_mart", database)
 
     tests = schema_tests.schema_tests(
         {
+            **sources,
             "stage_employees": emp,
             "stage_encounters": enc,
             "monthly_encounter_volume": monthly,
@@ -144,7 +101,8 @@ def build_all_models(
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     publish_table(staging.stage_employees(employees_raw, stamp), "stage_employees", database=database)
     publish_table(staging.stage_encounters(encounters_raw, stamp), "stage_encounters", database=database)
-    return build_from_staged(spark, database, as_of)
+    sources = {"hr_employees": employees_raw, "clinic_encounters": encounters_raw}
+    return build_from_staged(spark, sources, database, as_of)
 
 
 def daily_refresh(
@@ -152,19 +110,21 @@ def daily_refresh(
     employee_delivery: DataFrame,
     encounters_raw: DataFrame,
     encounter_delivery: DataFrame,
+    feeds: tuple[str, str],
     database: str | None = None,
     as_of=None,
     loaded_at=None,
 ) -> DataFrame:
     """Apply the latest HR and encounter deliveries as upserts, then rebuild
-    the intermediates and marts from the merged staged tables.  Running it
-    again with the same deliveries stores the same rows."""
+    the intermediates and marts from the merged staged tables.  Earlier
+    deliveries stay applied; running it again with the same ones stores the same
+    rows.  ``feeds`` names the versions of both raw feeds."""
     spark = employees_raw.sparkSession
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    versions = staging.current_employee_versions(staging.clean_employees(employees_raw))
-    publish_table(merge_employee_updates(versions, employee_delivery, stamp), "stage_employees", database=database)
-    publish_table(merge_encounter_updates(encounters_raw, encounter_delivery, stamp), "stage_encounters", database=database)
-    return build_from_staged(spark, database, as_of)
+    deliveries.apply_employee_delivery(employees_raw, employee_delivery, feeds[0], database, stamp)
+    deliveries.apply_encounter_delivery(encounters_raw, encounter_delivery, feeds[1], database, stamp)
+    sources = {"hr_employees": employees_raw, "clinic_encounters": encounters_raw}
+    return build_from_staged(spark, sources, database, as_of)
 
 
 def staging_freshness(staged_encounters: DataFrame) -> DataFrame:

@@ -147,6 +147,13 @@ def provider_npi_lookup(raw: DataFrame, strict: bool = False) -> DataFrame:
     ).withColumnRenamed("frequency", "npi_frequency")
 
 
+def lookup_from_votes(votes: DataFrame) -> DataFrame:
+    """The lookup's (provider_name, known_npi) from row counts ``n`` per pair, which may be spread over several rows."""
+    pairs = votes.groupBy("provider_name", "known_npi").agg(F.sum("n").alias("n"))
+    best = pairs.groupBy("provider_name").agg(F.max(F.struct("n", "known_npi")).alias("best"))
+    return best.select("provider_name", "best.known_npi")
+
+
 def clean_encounters(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Rows with an id, renamed, text standardised, own NPI normalised and
     measures clamped (NULL or negative becomes 0).  Extra raw columns (such as
@@ -192,22 +199,31 @@ def encounter_copy_order(df: DataFrame, newest_first: str | None = None) -> list
     return order + [F.col(c).asc_nulls_first() for c in cols]
 
 
+def one_copy_per_encounter(
+    rows: DataFrame, newest_first: str | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Keep one row per (id, patient, date) and drop keys lacking a patient or
+    a date (removing them before the shuffle gives the same rows).  The columns
+    in ``keep`` break remaining ties, after the published columns."""
+    complete = rows.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
+    order = encounter_copy_order(complete, newest_first) + [F.col(c).asc_nulls_first() for c in keep or []]
+    return dedupe(complete, ENCOUNTER_KEY, order)
+
+
 def finish_encounters(
     filled: DataFrame, loaded_at=None, newest_first: str | None = None, keep: list[str] | None = None
 ) -> DataFrame:
-    """Keep one row per (id, patient, date) and drop keys lacking a patient or
-    a date (removing them before the shuffle gives the same rows), then add
-    the key and stamp.  ``keep`` names extra columns to carry along; they
-    break remaining ties, after the published columns."""
-    complete = filled.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
-    extra = list(keep or [])
-    order = encounter_copy_order(complete, newest_first) + [F.col(c).asc_nulls_first() for c in extra]
-    one = dedupe(complete, ENCOUNTER_KEY, order)
-    return one.select(
+    """One row per encounter with its key and stamp.  ``keep`` names extra columns to carry along."""
+    return stamp_encounters(one_copy_per_encounter(filled, newest_first, keep), loaded_at, keep)
+
+
+def stamp_encounters(rows: DataFrame, loaded_at=None, keep: list[str] | None = None) -> DataFrame:
+    """The published columns, with the key, the load stamp and the columns in ``keep``."""
+    return rows.select(
         F.col("encounter_id").alias("encounter_key"),
         *[F.col(c) for c in ENCOUNTER_COLUMNS[1:-1]],
         _stamp(loaded_at).alias("loaded_at"),
-        *[F.col(c) for c in extra],
+        *[F.col(c) for c in keep or []],
     )
 
 

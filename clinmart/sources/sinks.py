@@ -1,12 +1,15 @@
 """Sinks: session views, catalog tables and lineage cuts.
 
 Tables are written under the warehouse folder the cluster configures and
-registered in the session catalog; each write replaces the table in full, so a
-rerun never leaves earlier rows behind.
+registered in the session catalog. Each write goes to a folder of its own, and the
+table then points to it: a rerun never leaves earlier rows in the table, readers
+always find it whole, and writers at the same time don't disturb each other.
+Folders of earlier versions stay for running readers; let the storage expire them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,7 @@ def _qualified(spark: SparkSession, name: str, database: str | None) -> str:
 
 
 def table_location(spark: SparkSession, name: str, database: str | None = None) -> str:
-    """Where a published table's files live: ``<warehouse>/<database>.db/<name>``."""
+    """Where a published table's versions live: ``<warehouse>/<database>.db/<name>``."""
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/{database or DEFAULT_DATABASE}.db/{name}"
 
@@ -42,10 +45,6 @@ def publish_table(
 ) -> str:
     """Replace the stored table ``name`` with the rows of ``df``.
 
-    The rows are written (overwriting) as Parquet under the warehouse and the
-    table is (re)registered in the catalog over that location, so a rerun --
-    from this session or a new one -- replaces every earlier row.
-
     With ``cluster_by``, rows are range-partitioned and sorted on those
     columns before the write, so each file covers a narrow, non-overlapping key
     range and Parquet min/max statistics prune scans that filter on them.
@@ -53,21 +52,25 @@ def publish_table(
     """
     spark = df.sparkSession
     target = _qualified(spark, name, database)
-    path = table_location(spark, name, database)
+    path = f"{table_location(spark, name, database)}/{uuid.uuid4().hex}"
     out = df
     if cluster_by:
         cols = list(cluster_by)
         out = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
         out = out.sortWithinPartitions(*cols)
-    out.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+    out.write.parquet(path)
+    if table_exists(spark, name, database) and spark.table(target).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
     return target
 
 
 def read_published(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """Read a table written by :func:`publish_table`."""
-    return spark.read.parquet(table_location(spark, name, database))
+    """Read the current version of a table written by :func:`publish_table`, from any session."""
+    target = _qualified(spark, name, database)
+    spark.catalog.refreshTable(target)
+    return spark.table(target)
 
 
 def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinmart.sources.schemas import (
     EMPLOYEE_SCHEMA,
@@ -51,3 +52,10 @@ def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_encounter_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later encounter delivery, with its LOADED_AT stamp."""
     return _read(spark, data_dir, ENCOUNTER_UPDATES, ENCOUNTER_UPDATE_SCHEMA)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Names the stored state of a raw table by the paths, sizes and times of its files, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return files.agg(F.md5(total.cast("string")).alias("version")).first()["version"]

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from clinmart import jobs
-from clinmart.plans import build, quality, staging
+from clinmart.plans import deliveries, quality, staging
 from clinmart.sources import read_employee_updates, read_employees, read_encounter_updates, read_encounters
 from clinmart.sources.sinks import read_published
 from clinmart.sources.schemas import EMPLOYEE_SCHEMA
@@ -79,8 +79,8 @@ def test_merges_match_union_definition(spark, sf001):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     # Applying the delivery twice changes nothing.
     versions = staging.current_employee_versions(staging.clean_employees(read_employees(spark, sf001)))
-    once = build.merged_employee_versions(versions, read_employee_updates(spark, sf001))
-    twice = build.merged_employee_versions(once, read_employee_updates(spark, sf001))
+    once = deliveries.merged_employee_versions(versions, read_employee_updates(spark, sf001))
+    twice = deliveries.merged_employee_versions(once, read_employee_updates(spark, sf001))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
@@ -106,6 +106,9 @@ def test_build_all_models_replaces_tables(spark, sf0001):
     assert spark.table("quality_checks_mart").count() == 20
     fresh = jobs.staging_freshness(spark, sf0001, database="t_build").first()["latest_loaded_at"]
     assert fresh is not None
+    assert jobs.staging_freshness(spark, sf0001, database="t_build").first()["latest_loaded_at"] == fresh
+    # All 74 declared tests run, those of the raw tables included.
+    assert read_published(spark, "schema_test_results", "t_build").count() == 74
 
 
 def test_daily_refresh_is_repeatable(spark, sf0001):
@@ -113,3 +116,32 @@ def test_daily_refresh_is_repeatable(spark, sf0001):
     b = {r["model"]: r["row_count"] for r in jobs.daily_refresh(spark, sf0001, database="t_refresh").collect()}
     assert a == b
     assert a["stage_encounters"] == jobs.merge_encounter_updates(spark, sf0001).count()
+
+
+def test_models_are_stored(spark, sf0001):
+    for model in (jobs.stage_employees, jobs.monthly_encounter_volume, jobs.cost_per_wrvu_mart):
+        returned = model(spark, sf0001, database="t_models")
+        assert spark.table(f"t_models.{model.__name__}").count() == returned.count() > 0
+
+
+def test_deliveries_accumulate(spark, sf0001):
+    employees, encounters = read_employees(spark, sf0001), read_encounters(spark, sf0001)
+    people, visits = read_employee_updates(spark, sf0001), read_encounter_updates(spark, sf0001)
+
+    def apply(database, parts):
+        for keep in parts:
+            staff = deliveries.apply_employee_delivery(
+                employees, people.where(keep.format("EMPLOYEE_ID")), "feed", database)
+            seen = deliveries.apply_encounter_delivery(
+                encounters, visits.where(keep.format("ENCOUNTER_ID")), "feed", database)
+        return [sorted(map(tuple, t.drop("loaded_at").collect()), key=repr) for t in (staff, seen)]
+
+    half = "coalesce(crc32({}) % 2, 0) = "
+    once = apply("t_once", ["true"])
+    assert apply("t_once", ["true"]) == once
+    assert apply("t_halves", [half + "0", half + "1"]) == once
+    # The NPI lookup counts the rows of both tables, as over their union.
+    both = encounters.unionByName(visits.drop("LOADED_AT"))
+    lookup = {r["provider_name"]: r["known_npi"] for r in staging.provider_npi_lookup(both).collect()}
+    votes = read_published(spark, "npi_votes_feed", "t_once")
+    assert {r["provider_name"]: r["known_npi"] for r in staging.lookup_from_votes(votes).collect()} == lookup
