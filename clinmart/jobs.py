@@ -32,16 +32,21 @@ from clinmart.sources import (
     read_encounters,
 )
 from clinmart.sources.tables import CLINIC_ENCOUNTERS, HR_EMPLOYEES, table_version
-from clinmart.sources.sinks import publish_table, publish_view, read_published, table_exists
+from clinmart.sources.sinks import publish_table, publish_view, read_published, store_layer, table_exists
 
 
 class Models:
-    """The model chain over one data folder, each layer built once per job."""
+    """The model chain over one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, loaded_at=None):
+    With ``stored``, for jobs that use a model more than once, each layer is computed
+    once and read back from shared storage.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_at=None, stored: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.loaded_at = loaded_at
+        self.stored = stored
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):
@@ -49,6 +54,9 @@ class Models:
             self._cache[name] = make()
         return self._cache[name]
 
+    def _layer(self, name, make):
+        return self._get(name, lambda: store_layer(make()) if self.stored else make())
+
     @property
     def raw_employees(self):
         return self._get("raw_employees", lambda: read_employees(self.spark, self.data_dir))
@@ -59,27 +67,27 @@ class Models:
 
     @property
     def employees(self):
-        return self._get("employees", lambda: staging.stage_employees(self.raw_employees, self.loaded_at))
+        return self._layer("employees", lambda: staging.stage_employees(self.raw_employees, self.loaded_at))
 
     @property
     def encounters(self):
-        return self._get("encounters", lambda: staging.stage_encounters(self.raw_encounters, self.loaded_at))
+        return self._layer("encounters", lambda: staging.stage_encounters(self.raw_encounters, self.loaded_at))
 
     @property
     def monthly(self):
-        return self._get("monthly", lambda: intermediate.monthly_encounter_volume(self.encounters))
+        return self._layer("monthly", lambda: intermediate.monthly_encounter_volume(self.encounters))
 
     @property
     def cost(self):
-        return self._get("cost", lambda: intermediate.employee_cost_per_wrvu(self.employees, self.encounters))
+        return self._layer("cost", lambda: intermediate.employee_cost_per_wrvu(self.employees, self.encounters))
 
     @property
     def trend(self):
-        return self._get("trend", lambda: marts.encounter_volume_trend(self.monthly))
+        return self._layer("trend", lambda: marts.encounter_volume_trend(self.monthly))
 
     @property
     def mart(self):
-        return self._get("mart", lambda: marts.cost_per_wrvu_mart(self.cost))
+        return self._layer("mart", lambda: marts.cost_per_wrvu_mart(self.cost))
 
     def suites(self, as_of=None) -> dict[str, DataFrame]:
         return {
@@ -187,12 +195,12 @@ def quality_checks_encounters(spark, data_dir, as_of=None):
 
 
 def quality_checks_intermediate(spark, data_dir):
-    m = Models(spark, data_dir)
+    m = Models(spark, data_dir, stored=True)
     return publish_view(quality.quality_checks_intermediate(m.monthly, m.cost), "quality_checks_intermediate")
 
 
 def quality_checks_mart(spark, data_dir):
-    m = Models(spark, data_dir)
+    m = Models(spark, data_dir, stored=True)
     return publish_view(quality.quality_checks_mart(m.trend, m.mart), "quality_checks_mart")
 
 
@@ -205,15 +213,15 @@ def audit_encounters(spark, data_dir, as_of=None):
 
 
 def failing_checks(spark, data_dir, as_of=None):
-    return quality.failing_checks(Models(spark, data_dir).suites(as_of))
+    return quality.failing_checks(Models(spark, data_dir, stored=True).suites(as_of))
 
 
 def quality_scorecard(spark, data_dir, as_of=None):
-    return quality.quality_scorecard(Models(spark, data_dir).suites(as_of))
+    return quality.quality_scorecard(Models(spark, data_dir, stored=True).suites(as_of))
 
 
 def schema_tests_all(spark, data_dir):
-    m = Models(spark, data_dir)
+    m = Models(spark, data_dir, stored=True)
     return schema_tests.schema_tests(
         {
             "hr_employees": m.raw_employees,
@@ -260,7 +268,7 @@ def null_npi_finding(spark, data_dir):
 
 
 def null_npi_pareto(spark, data_dir):
-    return investigations.null_npi_pareto(Models(spark, data_dir).encounters)
+    return investigations.null_npi_pareto(Models(spark, data_dir, stored=True).encounters)
 
 
 def null_npi_rollup(spark, data_dir):
@@ -268,7 +276,7 @@ def null_npi_rollup(spark, data_dir):
 
 
 def null_npi_top_providers(spark, data_dir, k=10):
-    return investigations.null_npi_top_providers(Models(spark, data_dir).encounters, k)
+    return investigations.null_npi_top_providers(Models(spark, data_dir, stored=True).encounters, k)
 
 
 # -- unmatched employees -------------------------------------------------------------
@@ -285,7 +293,7 @@ def unmatched_by_reason(spark, data_dir, as_of=None):
 
 
 def unmatched_with_encounters(spark, data_dir):
-    m = Models(spark, data_dir)
+    m = Models(spark, data_dir, stored=True)
     return investigations.unmatched_with_encounters(m.employees, m.cost, m.encounters)
 
 
@@ -390,7 +398,7 @@ def cost_quartile_distribution(spark, data_dir):
 
 
 def executive_summary(spark, data_dir):
-    m = Models(spark, data_dir)
+    m = Models(spark, data_dir, stored=True)
     return reports.executive_summary(m.trend, m.mart)
 
 

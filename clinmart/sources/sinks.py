@@ -108,3 +108,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_layer(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    For wide layers with several consumers: unlike after :func:`materialize`,
+    each consumer reads only the columns that it needs.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/layer-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

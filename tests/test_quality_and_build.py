@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from clinmart import jobs
-from clinmart.plans import deliveries, quality, staging
+from clinmart.plans import deliveries, quality, reports, staging
 from clinmart.sources import read_employee_updates, read_employees, read_encounter_updates, read_encounters
 from clinmart.sources.sinks import read_published
 from clinmart.sources.schemas import EMPLOYEE_SCHEMA
@@ -145,3 +145,11 @@ def test_deliveries_accumulate(spark, sf0001):
     lookup = {r["provider_name"]: r["known_npi"] for r in staging.provider_npi_lookup(both).collect()}
     votes = read_published(spark, "npi_votes_feed", "t_once")
     assert {r["provider_name"]: r["known_npi"] for r in staging.lookup_from_votes(votes).collect()} == lookup
+
+
+def test_jobs_stage_the_feed_once(spark, sf0001):
+    for job in (jobs.failing_checks, jobs.executive_summary, jobs.null_npi_top_providers, jobs.unmatched_with_encounters):
+        result = job(spark, sf0001)
+        assert not [f for f in result.inputFiles() if "clinic_encounters" in f], job.__name__
+    plain, summary = jobs.Models(spark, sf0001), jobs.executive_summary(spark, sf0001)
+    assert summary.collect() == reports.executive_summary(plain.trend, plain.mart).collect()
