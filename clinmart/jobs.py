@@ -326,6 +326,10 @@ def raw_npi_null_rate(spark, data_dir):
     return profiling.raw_npi_null_rate(read_encounters(spark, data_dir))
 
 
+def npi_conflicts(spark, data_dir):
+    return profiling.npi_conflicts(read_encounters(spark, data_dir))
+
+
 def encounter_dedup_summary(spark, data_dir):
     return profiling.encounter_dedup_summary(read_encounters(spark, data_dir))
 

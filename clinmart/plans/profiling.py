@@ -7,7 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.functions import as_double, display_title_case, normalize_identifier, pct, standardize_text
+from clinmart.functions import (
+    as_double,
+    display_title_case,
+    normalize_identifier,
+    normalize_identifier_strict,
+    pct,
+    standardize_text,
+)
 from clinmart.operators import top_k
 from clinmart.plans import sqltext as q
 from clinmart.plans.staging import (
@@ -51,6 +58,37 @@ def raw_npi_null_rate(raw: DataFrame) -> DataFrame:
     ).withColumn("pct_null", as_double(pct("null_npi_count", "total_encounters", 2)))
 
 
+def npi_conflicts(raw: DataFrame) -> DataFrame:
+    """Provider names that came with more than one readable NPI, with each NPI's
+    share of the name's rows and how many names use it, to find shared or mistyped
+    NPIs before the fill.  Every raw row counts, as it does in the fill."""
+    pairs = (
+        raw.select(
+            standardize_text("PROVIDER_NAME").alias("provider_name"),
+            normalize_identifier_strict("PROVIDER_NPI").alias("npi"),
+        )
+        .dropna()
+        .groupBy("provider_name", "npi")
+        .agg(F.count(F.lit(1)).alias("encounter_rows"))
+    )
+    names = pairs.groupBy("provider_name").agg(
+        F.sum("encounter_rows").alias("name_rows"), F.count(F.lit(1)).alias("npis_of_name")
+    )
+    users = pairs.groupBy("npi").agg(F.count(F.lit(1)).alias("names_of_npi"))
+    return (
+        pairs.join(names.where("npis_of_name > 1"), "provider_name")
+        .join(users, "npi")
+        .select(
+            "provider_name",
+            "npi",
+            "encounter_rows",
+            as_double(pct("encounter_rows", "name_rows", 2)).alias("pct_of_name"),
+            "npis_of_name",
+            "names_of_npi",
+        )
+    )
+
+
 def encounter_dedup_summary(raw: DataFrame) -> DataFrame:
     """Row accounting of encounter staging, from one grouping of the raw keys:
     raw rows = rows without id + duplicate copies + incomplete keys + staged rows."""
@@ -140,6 +178,16 @@ RAW_NPI_NULL_RATE_SQL = f"""
 SELECT count(*) AS total_encounters, count(*) FILTER (WHERE PROVIDER_NPI IS NULL) AS null_npi_count,
        {q.ratio('count(*) FILTER (WHERE PROVIDER_NPI IS NULL) * 100', 'count(*)', 2)} AS pct_null
 FROM clinic_encounters"""
+NPI_CONFLICTS_SQL = f"""
+WITH pairs AS (
+    SELECT trim(PROVIDER_NAME) AS provider_name, {q.norm_npi_strict('PROVIDER_NPI')} AS npi, count(*) AS encounter_rows
+    FROM clinic_encounters GROUP BY ALL),
+shares AS (
+    SELECT provider_name, npi, encounter_rows,
+           {q.ratio('encounter_rows * 100', 'sum(encounter_rows) OVER (PARTITION BY provider_name)', 2)} AS pct_of_name,
+           count(*) OVER (PARTITION BY provider_name) AS npis_of_name, count(*) OVER (PARTITION BY npi) AS names_of_npi
+    FROM pairs WHERE provider_name IS NOT NULL AND npi IS NOT NULL)
+SELECT * FROM shares WHERE npis_of_name > 1"""
 RAW_DUPLICATE_ENCOUNTER_IDS_SQL = """
 SELECT ENCOUNTER_ID AS encounter_id, count(*) AS encounter_count, count(DISTINCT PATIENT_MRN) AS distinct_patients
 FROM clinic_encounters GROUP BY ALL HAVING count(*) > 1

@@ -24,6 +24,7 @@ CASES = [
     ("raw_visit_type_counts", profiling.RAW_VISIT_TYPE_COUNTS_SQL, ()),
     ("raw_npi_null_rate", profiling.RAW_NPI_NULL_RATE_SQL, ()),
     ("raw_duplicate_encounter_ids", profiling.RAW_DUPLICATE_ENCOUNTER_IDS_SQL, ()),
+    ("npi_conflicts", profiling.NPI_CONFLICTS_SQL, ()),
     ("encounter_dedup_summary", profiling.ENCOUNTER_DEDUP_SUMMARY_SQL, ()),
     ("null_npi_summary", investigations.NULL_NPI_SUMMARY_SQL, ()),
     ("null_npi_providers", investigations.NULL_NPI_PROVIDERS_SQL, ()),
