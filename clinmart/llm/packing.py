@@ -14,9 +14,11 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,26 +43,31 @@ class Numbering(dict):
 
 
 class WordTokenizer:
-    """Token ids of texts for a vocabulary that never joins characters across spaces.
+    """Token ids of texts for a lower-case byte-level vocabulary that never joins characters across spaces.
 
     Words repeat, so each is encoded once and looked up afterwards. A word and the
     punctuation after it are encoded apart, as the vocabulary splits them anyway.
+    Normalisation and splitting leave a word of small letters as it is, so such
+    words go straight to the merges.
     """
 
     _TAIL = re.compile(r"(?<=[A-Za-z])[!#$%&*,.:;?]+$")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._any, self._letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._any.encode_special_tokens = self._letters.encode_special_tokens = True
+        self._letters.normalizer = normalizers.Sequence([])
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
-        self._parts: dict[str, list[int]] = {}
-        self._words = Numbering()
-        self._sizes, self._ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint32)
+        self._words, self._parts = Numbering(), Numbering()
+        self._halves = np.empty((0, 2), dtype=np.int64)
+        self._starts, self._sizes = np.empty((2, 0), dtype=np.int64)
+        self._ids = np.empty(0, dtype=np.uint32)
 
     def _split(self, word: str) -> tuple[str, str]:
         word = word.lower() if word.isascii() else word
@@ -68,26 +75,37 @@ class WordTokenizer:
         return (word[: tail.start()], tail.group()) if tail else (word, "")
 
     def _learn(self, words: list[str]) -> None:
-        pairs = [self._split(w) for w in words]
-        unseen = list(set(chain.from_iterable(pairs)) - self._parts.keys())
-        encoded = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        self._parts.update(zip(unseen, (e.ids for e in encoded)))
-        ids = [self._parts[a] + self._parts[b] for a, b in pairs]
-        self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Adds the parts of new words, and the ids of new parts."""
+        known, halves = len(self._parts), chain.from_iterable(map(self._split, words))
+        numbers = np.fromiter(map(self._parts.__getitem__, halves), np.int64, 2 * len(words))
+        self._halves = np.concatenate([self._halves, numbers.reshape(-1, 2)])
+        parts = list(islice(self._parts, known, None))
+        plain = [p.isalpha() and p == p.lower() and is_normalized("NFC", p) for p in parts]
+        ids: list[list[int]] = [[]] * len(parts)
+        for tokenizer, wanted in ((self._letters, True), (self._any, False)):
+            at = [i for i, p in enumerate(plain) if p == wanted]
+            encoded = tokenizer.encode_batch_fast([parts[i] for i in at], add_special_tokens=False)
+            for i, e in zip(at, encoded):
+                ids[i] = e.ids
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none for NULL."""
         if len(self._words) > CACHED_WORDS:
             self._forget()
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        counts, known = np.fromiter(map(len, words), np.int64, len(words)), len(self._words)
-        at = np.fromiter(map(self._words.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        found, known = words.flatten().dictionary_encode(), len(self._words)
+        numbers = np.fromiter(map(self._words.__getitem__, found.dictionary.to_pylist()), np.int64, len(found.dictionary))
         self._learn(list(islice(self._words, known, None)))
-        sizes = self._sizes[at]
+        parts = self._halves[numbers[found.indices.to_numpy()]].ravel()
+        sizes = self._sizes[parts]
         ends = np.cumsum(sizes)
-        starts = (np.cumsum(self._sizes) - self._sizes)[at]
-        ids = self._ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        ids = self._ids[np.repeat(self._starts[parts] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        last = 2 * np.cumsum(pc.list_value_length(words).to_numpy())
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], last])]
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
@@ -196,8 +214,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
         for batch in batches:
             for first in range(0, len(batch), SHARD_DOCUMENTS):
                 part = batch.slice(first, SHARD_DOCUMENTS)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text"))):
                     waiting.append((doc_id, np.append(ids, np.uint32(END_ID)), 0))
                     size += len(ids) + 1
                     if len(waiting) >= SHARD_DOCUMENTS or size >= SHARD_TOKENS:

@@ -143,8 +143,9 @@ def test_word_tokenizer_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    texts = [t or "" for _, t, *_ in made_up()] + ["It's  DON'T, x!!y 12,5% <|endoftext|>\xa0é́ ΣΑΣ.\r\n a.,'s"]
-    got = packing.WordTokenizer(path).encode(texts)
+    texts = [t or "" for _, t, *_ in made_up()] + ["It's  DON'T, x!!y 12,5% <|endoftext|>\xa0é́ ΣΑΣ.\r\n a.,'s", "ς İı ǅ ﬁ ÉÀ ß x²y 한글 각 ª"]
+    assert packing.WordTokenizer(path).encode(pa.array([None, "a b"]).slice(0, 1))[0].size == 0
+    got = packing.WordTokenizer(path).encode(pa.array(texts))
     assert [list(g) for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
