@@ -1,7 +1,7 @@
 """Published queries: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the raw extracts as ``<name>.parquet`` (hr_employees,
-hr_employee_updates, clinic_encounters, encounter_updates).  Each function
+hr_employee_updates, hr_deliveries, clinic_encounters, encounter_updates).  Each function
 reads what it needs with the declared schemas, builds the plan and returns a
 DataFrame.  The six models, the merges, the build and the refresh also store
 their tables, each in place of its previous version.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinmart.plans import (
     build,
     deliveries,
+    history,
     intermediate,
     investigations,
     marts,
@@ -24,6 +25,7 @@ from clinmart.plans import (
     reports,
     schema_tests,
     staging,
+    trends,
 )
 from clinmart.sources import (
     read_employee_updates,
@@ -31,7 +33,7 @@ from clinmart.sources import (
     read_encounter_updates,
     read_encounters,
 )
-from clinmart.sources.tables import CLINIC_ENCOUNTERS, HR_EMPLOYEES, table_version
+from clinmart.sources.tables import CLINIC_ENCOUNTERS, HR_EMPLOYEES, read_employee_deliveries, table_version
 from clinmart.sources.sinks import publish_table, publish_view, read_published, store_layer, table_exists
 
 
@@ -420,3 +422,34 @@ def compensation_vs_output(spark, data_dir, band=0.10):
 
 def approx_salary_percentiles(spark, data_dir):
     return reports.approx_salary_percentiles(Models(spark, data_dir).employees)
+
+
+# -- over time -------------------------------------------------------------------------
+
+
+def provider_monthly_output(spark, data_dir):
+    m = Models(spark, data_dir)
+    return trends.provider_monthly_output(m.employees, m.encounters)
+
+
+def service_line_monthly_cost(spark, data_dir):
+    m = Models(spark, data_dir, stored=True)
+    return trends.service_line_monthly_cost(m.employees, m.encounters)
+
+
+def patient_cohorts(spark, data_dir):
+    return trends.patient_cohorts(Models(spark, data_dir).encounters)
+
+
+def unattributed_encounters(spark, data_dir):
+    m = Models(spark, data_dir)
+    return trends.unattributed_encounters(m.raw_employees, m.employees, m.encounters)
+
+
+def employee_history(spark, data_dir, database=None):
+    versions = history.employee_history(read_employees(spark, data_dir), read_employee_deliveries(spark, data_dir))
+    return build.store_model(versions, "employee_history", database)
+
+
+def stale_delivery_report(spark, data_dir):
+    return history.stale_delivery_report(read_employees(spark, data_dir), read_employee_deliveries(spark, data_dir))

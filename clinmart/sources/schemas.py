@@ -4,6 +4,7 @@ must see bad rows, and no column is guaranteed present by the source."""
 from pyspark.sql.types import (
     DateType,
     DecimalType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -51,3 +52,6 @@ ENCOUNTER_SCHEMA = StructType(
 ENCOUNTER_UPDATE_SCHEMA = StructType(
     ENCOUNTER_SCHEMA.fields + [StructField("LOADED_AT", TimestampNTZType())]
 )
+
+# The log of all HR deliveries: the master's columns plus the delivery's number.
+EMPLOYEE_DELIVERY_SCHEMA = StructType([StructField("DELIVERY_ID", LongType())] + EMPLOYEE_SCHEMA.fields)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.sources.schemas import (
+    EMPLOYEE_DELIVERY_SCHEMA,
     EMPLOYEE_SCHEMA,
     ENCOUNTER_SCHEMA,
     ENCOUNTER_UPDATE_SCHEMA,
@@ -22,6 +23,7 @@ HR_EMPLOYEES = "hr_employees"
 HR_EMPLOYEE_UPDATES = "hr_employee_updates"
 CLINIC_ENCOUNTERS = "clinic_encounters"
 ENCOUNTER_UPDATES = "encounter_updates"
+HR_DELIVERIES = "hr_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,6 +56,11 @@ def read_encounter_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, ENCOUNTER_UPDATES, ENCOUNTER_UPDATE_SCHEMA)
 
 
+def read_employee_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of all HR deliveries, each row with its DELIVERY_ID."""
+    return _read(spark, data_dir, HR_DELIVERIES, EMPLOYEE_DELIVERY_SCHEMA)
+
+
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
     """Names the stored state of a raw table by the paths, sizes and times of its files, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))

@@ -5,7 +5,7 @@ NULLs, repeated rows and repeated keys."""
 import pytest
 
 from clinmart import jobs
-from clinmart.plans import intermediate, investigations, marts, profiling, reports, schema_tests, staging
+from clinmart.plans import history, intermediate, investigations, marts, profiling, reports, schema_tests, staging, trends
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -33,6 +33,11 @@ CASES = [
     ("cancellation_rates", reports.CANCELLATION_RATES_SQL, ()),
     ("volume_by_visit_type", reports.VOLUME_BY_VISIT_TYPE_SQL, ()),
     ("monthly_growth", reports.MONTHLY_GROWTH_SQL, ()),
+    ("provider_monthly_output", trends.PROVIDER_MONTHLY_OUTPUT_SQL, ()),
+    ("service_line_monthly_cost", trends.SERVICE_LINE_MONTHLY_COST_SQL, ()),
+    ("patient_cohorts", trends.PATIENT_COHORTS_SQL, ()),
+    ("unattributed_encounters", trends.UNATTRIBUTED_ENCOUNTERS_SQL, ()),
+    ("stale_delivery_report", history.STALE_DELIVERY_REPORT_SQL, ()),
 ]
 
 
