@@ -453,3 +453,8 @@ def employee_history(spark, data_dir, database=None):
 
 def stale_delivery_report(spark, data_dir):
     return history.stale_delivery_report(read_employees(spark, data_dir), read_employee_deliveries(spark, data_dir))
+
+
+def yearly_cost_per_wrvu(spark, data_dir):
+    m = Models(spark, data_dir)
+    return history.yearly_cost_per_wrvu(store_layer(history.yearly_output(m.raw_employees, m.employees, m.encounters)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinmart.operators import dedupe
+from clinmart.functions import as_double, div_round, pct_variance
+from clinmart.operators import dedupe, median_of_amounts
+from clinmart.plans.intermediate import COMPLETED
 from clinmart.plans.staging import clean_employees
 
 
@@ -61,6 +63,52 @@ def stale_delivery_report(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def yearly_output(raw: DataFrame, employees: DataFrame, encounters: DataFrame) -> DataFrame:
+    """wRVU and cost per wRVU of each employee and calendar year with completed visits.
+
+    Salary and service line are those in force at the year's end: the latest version
+    up to then, else the earliest. An undated version is later than any date.
+    """
+    per_npi = (
+        encounters.where((F.col("encounter_status") == COMPLETED) & F.col("provider_npi").isNotNull())
+        .groupBy("provider_npi", F.year("encounter_date").alias("year")).agg(F.sum("wrvu").alias("total_wrvu"))
+    )
+    output = employees.join(per_npi, F.col("npi") == F.col("provider_npi")).select("employee_id", "year", "total_wrvu")
+    stamp = F.col("last_updated")
+    version = F.struct(stamp.isNull().alias("undated"), stamp, "annual_salary", "department")
+    in_time = F.year(stamp) <= F.col("year")
+    return (
+        output.join(clean_employees(raw), "employee_id").groupBy("employee_id", "year", "total_wrvu")
+        .agg(F.coalesce(F.max(F.when(in_time, version)), F.min(version)).alias("_version"))
+        .select(
+            F.col("employee_id").alias("employee_key"), "year", F.col("_version.department").alias("service_line"),
+            "_version.annual_salary", "total_wrvu",
+            div_round("_version.annual_salary", "total_wrvu", 2).cast("decimal(28,2)").alias("cost_per_wrvu"),
+        )
+    )
+
+
+def yearly_cost_per_wrvu(output: DataFrame) -> DataFrame:
+    """Each year's cost per wRVU beside the service line's median and the employee's year before.
+
+    ``output`` is used twice; pass a stored copy of :func:`yearly_output`.
+    """
+    medians = output.groupBy(F.col("year").alias("_year"), F.col("service_line").alias("_line")).agg(
+        median_of_amounts("cost_per_wrvu").alias("_median")
+    )
+    by_year = Window.partitionBy("employee_key").orderBy("year")
+    previous = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("cost_per_wrvu").over(by_year))
+    same_line = (F.col("year") == F.col("_year")) & F.col("service_line").eqNullSafe(F.col("_line"))
+    return output.withColumn("_previous", previous).join(medians, same_line).select(
+        "employee_key", "year", "service_line", "annual_salary",
+        as_double("total_wrvu").alias("total_wrvu"),
+        as_double("cost_per_wrvu").alias("cost_per_wrvu"),
+        as_double("_median").alias("line_median_cost"),
+        as_double("_previous").alias("prev_year_cost"),
+        as_double(pct_variance("cost_per_wrvu", "_previous")).alias("pct_change"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # --------------------------------------------------------------------------
