@@ -1,35 +1,47 @@
 """Packing of documents into fixed windows, next to lexically similar ones.
 
-Each task cuts its documents into shards of limited size and builds a BM25
-inverted index over each shard's tokens. The first unused document seeds a
-window; the index ranks the unused documents against it, and the best ones fill
-the window, whole where they fit and the last one cut. What is cut off seeds the
-next window, so only the last window of a task can stay short. Documents are
-never moved between tasks.
+Documents are tokenized and stored once, while the documents that hold each token
+are counted over the whole corpus. A few random orders of the vocabulary, in which
+rare tokens tend to come first, then place every document: its first token in each
+order is its key, and two documents share a key as often as they share rare tokens.
+The corpus is sorted by these keys, so similar documents from anywhere in it become
+neighbours; a key that very many documents have is spread over several tasks.
+
+Each task cuts its sorted documents into shards of limited size and builds a BM25
+inverted index over each shard, weighted by the corpus counts. The first unused
+document seeds a window; the index ranks the unused documents against it, and the
+best ones fill the window, whole where they fit and the last one cut. What is cut
+off seeds the next window, so only the last window of a task can stay short.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
+from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clinmart.llm.text import read_table
+from clinmart.sources.sinks import store_layer
 
 WINDOW = 2048
 END_ID = 1
 SHARD_DOCUMENTS = 512
 SHARD_TOKENS = 2_000_000
 K1, B = 1.2, 0.75
+ORDERS = 3
+#: Odd, so that multiplying by it modulo 2^63 gives every sequence another number.
+SCATTER = 0x1E3779B97F4A7C15
 CACHED_WORDS = 600_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -59,6 +71,7 @@ class WordTokenizer:
 
         self._any, self._letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self._any.encode_special_tokens = self._letters.encode_special_tokens = True
+        self.size = self._any.get_vocab_size()
         self._letters.normalizer = normalizers.Sequence([])
         self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
@@ -109,10 +122,41 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents: the rarity of each token id and the mean length."""
+
+    rarity: np.ndarray
+    mean_length: float
+
+
+def corpus_figures(holders: np.ndarray, documents: int, tokens: int) -> Corpus:
+    """The figures of a corpus from the number of documents that hold each token id."""
+    # A term found in half of the documents or more tells nothing apart and has no weight.
+    rarity = np.maximum(np.log((documents - holders + 0.5) / (holders + 0.5)), 0.0)
+    return Corpus(rarity, tokens / max(documents, 1))
+
+
+def count_holders(documents: list[np.ndarray], size: int) -> np.ndarray:
+    """How many of the documents hold each token id below size."""
+    holders, last = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    for ids in documents:
+        places = np.arange(len(ids))
+        last[ids] = places
+        holders[ids[last[ids] == places]] += 1
+    return holders
+
+
+def token_orders(rarity: np.ndarray) -> np.ndarray:
+    """ORDERS random orders of the token ids, as the place of each id; the chance to come early grows with rarity."""
+    noise = np.random.default_rng(0).exponential(size=(ORDERS, len(rarity)))
+    waits = np.divide(noise, rarity, out=np.full_like(noise, np.inf), where=rarity > 0)
+    return np.argsort(np.argsort(waits, axis=1, kind="stable"), axis=1).astype(np.int32)
+
+
 class Bm25Index:
     """An inverted index from token ids to documents with their BM25 weights."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus):
         found = [np.unique(d, return_counts=True) for d in documents]
         self.terms = [t for t, _ in found]
         sizes = np.array([len(t) for t in self.terms])
@@ -120,10 +164,9 @@ class Bm25Index:
         counts = np.concatenate([c for _, c in found]).astype(np.float64)
         order = np.argsort(terms, kind="stable")
         self.vocabulary, first, spread = np.unique(terms[order], return_index=True, return_counts=True)
-        # A term found in half of the documents or more tells nothing apart and has no weight.
-        rarity = np.maximum(np.log((len(documents) - spread + 0.5) / (spread + 0.5)), 0.0)
+        rarity = corpus.rarity[self.vocabulary]
         lengths = np.array([len(d) for d in documents], dtype=np.float64)
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
+        norm = K1 * (1 - B + B * lengths / corpus.mean_length)
         self.owner = owner[order]
         counts = counts[order]
         self.weight = np.repeat(rarity, spread) * counts * (K1 + 1) / (counts + norm[self.owner])
@@ -139,18 +182,30 @@ class Bm25Index:
         return np.bincount(self.owner[postings], self.weight[postings], self.size)
 
 
-def fill_windows(documents: list[np.ndarray], window: int, last: bool) -> tuple[list[list[tuple[int, int, int]]], dict[int, int]]:
+def fill_windows(
+    documents: list[np.ndarray], window: int, last: bool, corpus: Corpus | None = None, names: list[int | None] | None = None
+) -> tuple[list[list[tuple[int, int, int]]], dict[int, int]]:
     """Windows as lists of (document, start, length), and the unused documents with their first unused token.
 
     All windows are full. Only with last set is everything used, and the final one may be short.
+    Without corpus, the documents are the corpus. Documents with the same name, None
+    aside, are repeats and share a window only when nothing else is left.
     """
-    index = Bm25Index(documents)
+    if corpus is None:
+        size = 1 + max(int(d.max()) for d in documents)
+        corpus = corpus_figures(count_holders(documents, size), len(documents), sum(map(len, documents)))
+    index = Bm25Index(documents, corpus)
+    repeats: dict[int, list[int]] = {}
+    for i, name in enumerate(names or []):
+        if name is not None:
+            repeats.setdefault(name, []).append(i)
     used, sizes = np.zeros(len(documents), dtype=np.int64), np.array([len(d) for d in documents])
     left, total, seed, out = sizes.copy(), int(sizes.sum()), -1, []
     while total >= window or (last and total):
         if seed < 0 or not left[seed]:
             seed = int(np.argmax(left > 0))
         pieces, space, next_seed, ranked = [], window, -1, None
+        fresh = np.ones(len(documents), dtype=bool)
         pick = seed
         while True:
             take = min(space, int(left[pick]))
@@ -166,7 +221,11 @@ def fill_windows(documents: list[np.ndarray], window: int, last: bool) -> tuple[
             if ranked is None:
                 scores = index.scores(seed)
                 ranked = np.argsort(-scores, kind="stable")
+            if names and names[pick] is not None:
+                fresh[repeats[names[pick]]] = False
             unused = ranked[left[ranked] > 0]
+            others = unused[fresh[unused]]
+            unused = others if len(others) else unused
             whole = unused[left[unused] <= space]
             pick = int(whole[0] if len(whole) else unused[0])
         out.append(pieces)
@@ -180,30 +239,86 @@ _SCHEMA = pa.schema(
 )
 
 
+def tokenize_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id and ids, the token ids in the smallest type that the vocabulary fits, for every row of docs.
+
+    One more row per task has figures: the number of its documents that hold each
+    token id, then the number of documents and that of tokens.
+    """
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTokenizer(vocabulary)
+        figures = np.zeros(tokenizer.size + 2, dtype=np.int64)
+        kind, types = _id_type(tokenizer.size), [pa.int64(), pa.binary(), pa.list_(pa.int64())]
+        row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "ids", "figures"])
+        for batch in batches:
+            for first in range(0, len(batch), SHARD_DOCUMENTS):
+                part = batch.slice(first, SHARD_DOCUMENTS)
+                found = [np.append(ids, np.uint32(END_ID)).astype(kind) for ids in tokenizer.encode(part.column("text"))]
+                figures += [*count_holders(found, tokenizer.size), len(found), sum(map(len, found))]
+                yield row(part.column("doc_id").to_pylist(), [ids.tobytes() for ids in found], [None] * len(found))
+        if figures.any():
+            yield row([None], [None], [figures])
+
+    return docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, ids binary, figures array<long>")
+
+
+def _id_type(size: int) -> np.dtype:
+    return np.min_scalar_type(max(size - 1, 0)).newbyteorder("<")
+
+
+def _gather_figures(tokenized: DataFrame) -> np.ndarray:
+    """The sum of all tasks' figures; at most a row per token id reaches the driver."""
+    rows = tokenized.where("figures IS NOT NULL").select(F.posexplode("figures").alias("at", "n"))
+    table = rows.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    figures = np.zeros(max(len(table), 2), dtype=np.int64)
+    figures[table["at"].to_numpy()] = table["n"].to_numpy()
+    return figures
+
+
+def _place_key(orders: np.ndarray, kind: np.dtype) -> Callable[[Column], Column]:
+    """The places of a document's first tokens in all orders, as one number."""
+
+    @F.arrow_udf(LongType())
+    def key(ids: pa.Array) -> pa.Array:
+        keys = np.zeros(len(ids), dtype=np.int64)
+        for i, raw in enumerate(ids):
+            for place in orders[:, np.frombuffer(raw.as_buffer(), kind)].min(axis=1):
+                keys[i] = (keys[i] << 63 // ORDERS) | place
+        return pa.array(keys)
+
+    return key
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     """Every piece of every document (doc_id, text) with its place in a sequence.
 
     ids holds the piece's token ids as little-endian 32-bit numbers. A document's
     ids end with END_ID, which is all that a NULL or blank text has. Repeated rows
-    are packed one by one. sequence_id is unique; offset counts tokens from the
-    sequence's start. Sequences shorter than the window are left for the reader to
-    pad.
+    are packed one by one, in different sequences where possible. sequence_id is
+    unique, and sequences in its order mix all subjects, while rows are stored by
+    likeness; offset counts tokens from the sequence's start. Sequences shorter than
+    the window are left for the reader to pad.
     """
+    tokenized = store_layer(tokenize_documents(docs, vocabulary))
+    *holders, documents, tokens = _gather_figures(tokenized)
+    corpus, kind = corpus_figures(np.array(holders), int(documents), int(tokens)), _id_type(len(holders))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number = WordTokenizer(vocabulary), TaskContext.get().partitionId() << 40
+        number = TaskContext.get().partitionId() << 40
         waiting: list[tuple[int | None, np.ndarray, int]] = []
 
         def flush(last: bool) -> pa.RecordBatch:
             nonlocal waiting, number
-            windows, unused = fill_windows([ids[done:] for _, ids, done in waiting], window, last)
+            names = [doc_id for doc_id, _, _ in waiting]
+            windows, unused = fill_windows([ids[done:] for _, ids, done in waiting], window, last, corpus, names)
             rows = []
             for pieces in windows:
-                offset = 0
+                offset, sequence = 0, number * SCATTER % (1 << 63)
                 for i, start, length in pieces:
                     doc_id, ids, done = waiting[i]
-                    part = ids[done + start : done + start + length]
-                    rows.append((doc_id, done + start, length, part.tobytes(), len(ids), number, offset))
+                    part = ids[done + start : done + start + length].astype("<u4")
+                    rows.append((doc_id, done + start, length, part.tobytes(), len(ids), sequence, offset))
                     offset += length
                 number += 1
             waiting = [(waiting[i][0], waiting[i][1], waiting[i][2] + used) for i, used in unused.items()]
@@ -212,19 +327,22 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
 
         size = 0
         for batch in batches:
-            for first in range(0, len(batch), SHARD_DOCUMENTS):
-                part = batch.slice(first, SHARD_DOCUMENTS)
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text"))):
-                    waiting.append((doc_id, np.append(ids, np.uint32(END_ID)), 0))
-                    size += len(ids) + 1
-                    if len(waiting) >= SHARD_DOCUMENTS or size >= SHARD_TOKENS:
-                        yield flush(False)
-                        size = 0
+            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+                waiting.append((doc_id, np.frombuffer(raw.as_py(), kind), 0))
+                size += len(waiting[-1][1])
+                if len(waiting) >= SHARD_DOCUMENTS or size >= SHARD_TOKENS:
+                    yield flush(False)
+                    size = 0
         if waiting:
             yield flush(True)
 
+    key = _place_key(token_orders(corpus.rarity), kind)
+    placed = tokenized.where("figures IS NULL").select(
+        "doc_id", "ids", key("ids").alias("key"), F.xxhash64(F.monotonically_increasing_id()).alias("salt")
+    )
+    near = placed.repartitionByRange("key", "salt").sortWithinPartitions("key", "salt")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select("doc_id", "text").mapInArrow(pack, schema)
+    return near.select("doc_id", "ids").mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -160,6 +160,25 @@ def test_windows_hold_every_token_once():
         assert [p[1] for p in own] == list(np.cumsum([0, *(p[2] for p in own)])[:-1]) and sum(p[2] for p in own) == len(document)
 
 
+def test_similar_documents_from_anywhere_share_windows(spark):
+    # Made-up subjects, each with words of its own; documents of a subject lie far apart in the input.
+    rng = random.Random(2)
+    subjects, each = 300, 8
+    terms = [["".join(rng.choices("bcdfglmnprstvz", k=7)) for _ in range(12)] for _ in range(subjects)]
+    rows = [(i, " ".join(rng.choices(terms[i % subjects], k=30) + ["the", "of"] * 5)) for i in range(subjects * each)]
+    rows += [(0, rows[0][1])] * 2
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(24), vocabulary, 512).collect()
+    assert sum(p["length"] for p in pieces) == sum(p["doc_tokens"] for p in pieces if p["start"] == 0)
+    assert sum(p["start"] == 0 for p in pieces) == len(rows)
+    windows = collections.defaultdict(list)
+    for p in pieces:
+        windows[p["sequence_id"]].append(p["doc_id"])
+    together = {(a, b) for w in windows.values() for a in w for b in w if a != b and a % subjects == b % subjects}
+    assert len({a for a, _ in together}) > 0.7 * len(rows)
+    assert all(w.count(0) < 2 for w in windows.values())
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"v{i}" for i in range(600)]
     texts = [" ".join(words), " ".join(words[:450] + [f"u{i}" for i in range(150)]), "", None]
