@@ -4,8 +4,9 @@ Markup is stripped so that every block element leaves one line and every break
 between page regions leaves blank ones. Lengths are summed over a sliding window
 of lines: text surges where the sum passes a threshold and dives where it returns
 to zero, and what lies between is kept. Elements that announce themselves as
-menus, adverts, forms, notices or comments go first, and where a page marks its
-article, only that part is measured.
+menus, adverts, forms, notices or comments go first. Where a page marks an article
+that holds most of the text found in this way, the marks set the borders instead;
+marks on less, such as on teasers, decide nothing.
 """
 
 from __future__ import annotations
@@ -107,8 +108,6 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str) -> str:
     """The kept lines, joined by blank lines; empty if the page has no text."""
     lines = page_lines(page)
-    if any(marked for _, marked in lines):
-        return "\n\n".join(text for text, marked in lines if marked)
     sizes = [len(text) for text, _ in lines]
     sums = [sum(sizes[i : i + WINDOW_LINES]) for i in range(len(sizes))]
     runs, start = [], None
@@ -121,7 +120,11 @@ def main_text(page: str) -> str:
     if not runs:
         return ""
     least = min(SURGE_CHARS, max(runs)[0])
-    return "\n\n".join(text for peak, a, b in runs if peak >= least for text, _ in lines[a:b] if text)
+    kept = [line for peak, a, b in runs if peak >= least for line in lines[a:b]]
+    marked = [line for line in lines if line[1]]
+    if 2 * sum(len(text) for text, _ in marked) >= sum(len(text) for text, _ in kept):
+        kept = marked
+    return "\n\n".join(text for text, _ in kept if text)
 
 
 @F.arrow_udf(StringType())

@@ -211,6 +211,13 @@ def test_main_text_with_and_without_an_article():
     assert main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_beside_marked_teasers():
+    body = ["A long paragraph" + " of the story" * 20, "Another one" + " with more of it" * 20]
+    cards = "".join(f"<article class='card'><h3>Teaser {i}</h3><p>Read on</p></article>" for i in range(3))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in body)}</div><div>{cards}</div></body>"
+    assert main_text.main_text(page) == "\n\n".join(body)
+
+
 def test_classifier_on_held_out_labels(spark, sf0_1):
     docs, labels = (spark.read.parquet(f"{sf0_1}/{t}.parquet") for t in ("documents", "labels"))
     fit, held = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1 AND quality IS NOT NULL")
