@@ -3,10 +3,11 @@
 Markup is stripped so that every block element leaves one line and every break
 between page regions leaves blank ones. Lengths are summed over a sliding window
 of lines: text surges where the sum passes a threshold and dives where it returns
-to zero, and what lies between is kept. Elements that announce themselves as
-menus, adverts, forms, notices or comments go first. Where a page marks an article
-that holds most of the text found in this way, the marks set the borders instead;
-marks on less, such as on teasers, decide nothing.
+to zero. All from the first surge to the last dive is kept, short parts between them
+too, and so is the headline above. Elements that announce themselves as menus,
+adverts, forms, notices or comments go first. Where a page marks an article that
+holds most of the text found in this way, the marks set the borders instead; marks
+on less, such as on teasers, decide nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
+_HEADING = re.compile("h[1-6]")
+
 DROPPED = set("nav footer aside form menu dialog select button head".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -63,19 +67,19 @@ def _is_noise(name: str, attributes: str, inside: bool) -> bool:
     return bool(words & (COMMENTS if name == "article" else NOISE))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The page's lines, blank ones between regions, and whether each lies in a marked article."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(page: str) -> list[tuple[str, bool, int]]:
+    """The page's lines, blank ones between regions, whether each lies in a marked article, and its heading level or 0."""
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    inside, dropped, depth, at = 0, "", 0, 0
+    inside, dropped, depth, at, level = 0, "", 0, 0, 0
 
     def end_line(gap: bool) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, inside > 0))
+            lines.append((text, inside > 0, level))
         if gap and not inside:
-            lines.extend([("", False)] * WINDOW_LINES)
+            lines.extend([("", False, 0)] * WINDOW_LINES)
 
     for token in _TOKEN.finditer(page):
         if not dropped:
@@ -97,6 +101,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             parts.append(" ")
         elif name not in INLINE:
             end_line(name in REGIONS)
+            level = int(name[1]) if _HEADING.fullmatch(name) and not token[2] else 0
             if name in ("article", "main"):
                 inside = max(0, inside + (-1 if token[2] else 1))
     if not dropped:
@@ -105,10 +110,18 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     return lines
 
 
+def _headline(page: str, lines: list[tuple[str, bool, int]]) -> int:
+    """Where the last heading of the highest level stands; a line that makes up most of the page's title is one. -1 if none."""
+    found = _TITLE.search(page)
+    title = " ".join(html.unescape(found[1]).split()) if found else ""
+    levels = [1 if text and text in title and 2 * len(text) >= len(title) else level for text, _, level in lines]
+    return max((i for i, level in enumerate(levels) if level), key=lambda i: (-levels[i], i), default=-1)
+
+
 def main_text(page: str) -> str:
     """The kept lines, joined by blank lines; empty if the page has no text."""
     lines = page_lines(page)
-    sizes = [len(text) for text, _ in lines]
+    sizes = [len(text) for text, _, _ in lines]
     sums = [sum(sizes[i : i + WINDOW_LINES]) for i in range(len(sizes))]
     runs, start = [], None
     for i, total in enumerate([*sums, 0]):
@@ -120,11 +133,14 @@ def main_text(page: str) -> str:
     if not runs:
         return ""
     least = min(SURGE_CHARS, max(runs)[0])
-    kept = [line for peak, a, b in runs if peak >= least for line in lines[a:b]]
+    surges = [(a, b) for peak, a, b in runs if peak >= least]
+    first, end = surges[0][0], surges[-1][1]
+    headline = _headline(page, lines[:first])
+    kept = lines[first if headline < 0 else headline : end]
     marked = [line for line in lines if line[1]]
-    if 2 * sum(len(text) for text, _ in marked) >= sum(len(text) for text, _ in kept):
+    if 2 * sum(len(text) for text, _, _ in marked) >= sum(len(text) for text, _, _ in kept):
         kept = marked
-    return "\n\n".join(text for text, _ in kept if text)
+    return "\n\n".join(text for text, _, _ in kept if text)
 
 
 @F.arrow_udf(StringType())

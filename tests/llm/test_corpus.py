@@ -218,6 +218,17 @@ def test_main_text_beside_marked_teasers():
     assert main_text.main_text(page) == "\n\n".join(body)
 
 
+@pytest.mark.parametrize("headline", ["<h1>The headline</h1>", "The headline"])
+def test_main_text_keeps_short_parts_in_containers_of_their_own(headline):
+    long = "A long paragraph" + " of the story" * 20
+    page = (
+        f"<head><title>The headline | Paper</title></head><body><div>Today</div><div>{headline}</div><div>By A. Writer</div>"
+        f"<div><p>{long}</p></div><div><p>Short one.</p></div><ul><li>first<li>second</ul><div><p>{long}</p></div><div>Imprint</div></body>"
+    )
+    want = ["The headline", "By A. Writer", long, "Short one.", "first", "second", long]
+    assert main_text.main_text(page) == "\n\n".join(want)
+
+
 def test_classifier_on_held_out_labels(spark, sf0_1):
     docs, labels = (spark.read.parquet(f"{sf0_1}/{t}.parquet") for t in ("documents", "labels"))
     fit, held = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1 AND quality IS NOT NULL")
