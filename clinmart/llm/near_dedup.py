@@ -6,7 +6,8 @@ the values. The values are split into CHUNKS chunks; two signatures that differ
 in at most 2 * CHUNKS - 1 values must have a chunk with one difference or none,
 so a key for each chunk with each one of its values left out finds every such
 pair. At 64 values and 12 chunks the guaranteed distance is 23, which a pair with
-a similarity of 0.85 exceeds with a probability of about 1 in 100,000.
+a similarity of 0.85 exceeds with a probability of about 1 in 100,000. A lower least
+similarity needs more chunks: 16 guarantee a distance of 31.
 
 Texts with the same shingles become one class first. Classes that share a key are
 gathered into families by links to the smallest of each key, never as pairs. In a
@@ -70,9 +71,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """(key, doc_id) for every chunk of each signature with every one of its values left out."""
-    chunk_of = np.arange(VALUES) * CHUNKS // VALUES
+    chunk_of = np.arange(VALUES) * parts // VALUES
     places = np.arange(VALUES, dtype=np.uint64) << _U(BITS)
     first = np.flatnonzero(np.diff(chunk_of, prepend=-1))
     for batch in batches:
@@ -118,22 +119,23 @@ def joining_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int = SIM
     return found
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, percent: int) -> pa.Table:
     table = table.combine_chunks()
     sets = []
     texts = table.column("text").combine_chunks()
     for _, part in chunks(texts if isinstance(texts, pa.Array) else texts.chunk(0)):
         hashes, bounds = shingle_hashes(part)
         sets += [np.unique(hashes[bounds[i] : bounds[i + 1]]) for i in range(len(part))]
-    links = joining_links(sets, table.column("block").to_numpy())
+    links = joining_links(sets, table.column("block").to_numpy(), percent)
     ids = table.column("doc_id").to_numpy()
     a, b = (np.array([ids[link[k]] for link in links], dtype=np.int64) for k in (0, 1))
     return pa.table({"a": a, "b": b})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, parts: int = CHUNKS) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of docs (doc_id, text).
 
+    Texts are linked from a similarity of percent up; parts is the number of chunks.
     component_id is the smallest doc_id that links reach; the document with that id
     is kept. A text without words has no links. Rows that repeat a doc_id are one
     document with several texts. A row without a doc_id is kept and has no
@@ -148,7 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = materialize(
         linked.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("class_id"), F.first("signature").alias("signature"))
     )
-    keys = classes.select(F.col("class_id").alias("doc_id"), "signature").mapInArrow(_keys, "key long, doc_id long")
+    keys = classes.select(F.col("class_id").alias("doc_id"), "signature").mapInArrow(lambda b: _keys(b, parts), "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("_last")).where("a <> _last")
     stars = keys.join(shared, "key").select("a", F.col("doc_id").alias("b")).distinct()
     families = components(stars)
@@ -170,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text", "component", "block",
                 F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))
     )
-    links = tasks.groupBy("component", "low", "high").applyInArrow(_compare, "a long, b long")
+    links = tasks.groupBy("component", "low", "high").applyInArrow(lambda table: _compare(table, percent), "a long, b long")
     class_of = linked.join(classes.drop("signature"), ["set_high", "set_low"])
     several = (
         class_of.groupBy("doc_id").agg(F.min("class_id").alias("_first"), F.max("class_id").alias("_last"))

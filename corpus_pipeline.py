@@ -20,6 +20,7 @@ from clinmart.llm.text import read_table
 from clinmart.sources.sinks import checkpoint_root
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
+SIMILAR_PERCENT, SIGNATURE_CHUNKS = 80, 16
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    copies = near_dedup.near_duplicates(docs, SIMILAR_PERCENT, SIGNATURE_CHUNKS).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clinmart.llm import (
     chat_trees, fingerprints, graph, line_dedup, main_text, near_dedup, packing, quality_classifier, quality_rules,
     source_mix, warc,
@@ -97,6 +98,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert collections.Counter(map(tuple, got)) == want
 
 
+def test_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    words = [f"v{i}" for i in range(200)]
+    other = [f"u{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # 176 of 216 shingles are shared
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.one_of_each(spark, rows, "").collect()] == [1]
+
+
 def test_blocks_of_a_family_find_the_same_links():
     base = np.arange(200, dtype=np.uint64)
     sets = [np.unique(np.concatenate([base[: 200 - i], base[:i] + np.uint64(1000 * i)])) for i in range(12)]
