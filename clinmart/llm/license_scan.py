@@ -125,7 +125,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, phrases: dict[str, str]
              F.array_distinct(F.flatten(F.collect_list(agreed))).alias("agreed"), *both)
         .withColumn("share", F.size("agreed") / F.col("template.template_words"))
     )
-    span = F.when(F.col("share") >= min_share, F.struct("template.label", F.col("start").cast("long"), F.col("end").cast("long"), "share"))
+    span = F.when(F.col("share") >= min_share, F.struct("template.label", F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "share"))
     return copies.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"), *both).select(
         "doc.doc_id", "doc.n_words", F.sort_array(F.array_distinct("places")).alias("places"), "spans"
     )

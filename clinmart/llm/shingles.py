@@ -51,8 +51,11 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = end
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of a slice of texts, in order, and each row's first index (one more than rows)."""
+def word_hashes(texts: pa.Array, lower: bool = True, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a slice of texts, in order, and each row's first index (one more than rows).
+
+    between tells for each of the 256 bytes whether it stands between words.
+    """
     texts = texts.cast(pa.large_string())
     rows = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     n_bytes = int(rows[-1] - rows[0])
@@ -60,7 +63,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
         return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[rows[0] : rows[-1]]
     rows = rows - rows[0]
-    space = _IS_SPACE[raw]
+    space = between[raw]
     first = np.empty(n_bytes, dtype=bool)
     first[0] = True
     first[1:] = space[:-1]
