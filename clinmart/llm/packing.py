@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, islice
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -42,7 +43,7 @@ K1, B = 1.2, 0.75
 ORDERS = 3
 #: Odd, so that multiplying by it modulo 2^63 gives every sequence another number.
 SCATTER = 0x1E3779B97F4A7C15
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 
@@ -57,51 +58,40 @@ class Numbering(dict):
 class WordTokenizer:
     """Token ids of texts for a lower-case byte-level vocabulary that never joins characters across spaces.
 
-    Words repeat, so each is encoded once and looked up afterwards. A word and the
-    punctuation after it are encoded apart, as the vocabulary splits them anyway.
-    Normalisation and splitting leave a word of small letters as it is, so such
-    words go straight to the merges.
+    Words repeat, so each is encoded once and looked up afterwards. The punctuation
+    after a word is encoded apart, as the vocabulary splits it off anyway. Normalisation
+    and splitting leave a word of small letters as it is, so such words go straight to
+    the merges. A text that holds a special token's string is encoded as a whole.
     """
 
-    _TAIL = re.compile(r"(?<=[A-Za-z])[!#$%&*,.:;?]+$")
-
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._any, self._letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self._any.encode_special_tokens = self._letters.encode_special_tokens = True
         self.size = self._any.get_vocab_size()
+        self._special = "|".join(re.escape(t.content) for t in self._any.get_added_tokens_decoder().values())
         self._letters.normalizer = normalizers.Sequence([])
         self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._parts = Numbering(), Numbering()
-        self._halves = np.empty((0, 2), dtype=np.int64)
-        self._starts, self._sizes = np.empty((2, 0), dtype=np.int64)
+        self._words = Numbering()
+        self._starts, self._sizes = np.empty((2, 0), dtype=np.int32)
         self._ids = np.empty(0, dtype=np.uint32)
 
-    def _split(self, word: str) -> tuple[str, str]:
-        word = word.lower() if word.isascii() else word
-        tail = self._TAIL.search(word)
-        return (word[: tail.start()], tail.group()) if tail else (word, "")
-
     def _learn(self, words: list[str]) -> None:
-        """Adds the parts of new words, and the ids of new parts."""
-        known, halves = len(self._parts), chain.from_iterable(map(self._split, words))
-        numbers = np.fromiter(map(self._parts.__getitem__, halves), np.int64, 2 * len(words))
-        self._halves = np.concatenate([self._halves, numbers.reshape(-1, 2)])
-        parts = list(islice(self._parts, known, None))
-        plain = [p.isalpha() and p == p.lower() and is_normalized("NFC", p) for p in parts]
-        ids: list[list[int]] = [[]] * len(parts)
+        """Adds the ids of new words."""
+        words = [w.lower() if w.isascii() else w for w in words]
+        plain = [w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w)) for w in words]
+        ids: list[list[int]] = [[]] * len(words)
         for tokenizer, wanted in ((self._letters, True), (self._any, False)):
             at = [i for i, p in enumerate(plain) if p == wanted]
-            encoded = tokenizer.encode_batch_fast([parts[i] for i in at], add_special_tokens=False)
+            encoded = tokenizer.encode_batch_fast([words[i] for i in at], add_special_tokens=False)
             for i, e in zip(at, encoded):
                 ids[i] = e.ids
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+        self._starts = np.concatenate([self._starts, (len(self._ids) + np.cumsum(sizes) - sizes).astype(np.int32)])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
 
@@ -109,17 +99,30 @@ class WordTokenizer:
         """The ids of each text; none for NULL."""
         if len(self._words) > CACHED_WORDS:
             self._forget()
-        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        texts = pc.fill_null(texts, "")
+        apart = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([A-Za-z])([!#$%&*,.:;?]+)( |$)", r"\1 \2\3")
+        words = pc.split_pattern(apart, " ")
         found, known = words.flatten().dictionary_encode(), len(self._words)
-        numbers = np.fromiter(map(self._words.__getitem__, found.dictionary.to_pylist()), np.int64, len(found.dictionary))
+        numbers = np.fromiter(map(self._words.__getitem__, found.dictionary.to_numpy(zero_copy_only=False)), np.int32, len(found.dictionary))
         self._learn(list(islice(self._words, known, None)))
-        parts = self._halves[numbers[found.indices.to_numpy()]].ravel()
-        sizes = self._sizes[parts]
+        at = numbers[found.indices.to_numpy()]
+        sizes = self._sizes[at]
         ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(self._starts[parts] - ends + sizes, sizes) + np.arange(sizes.sum())]
-        last = 2 * np.cumsum(pc.list_value_length(words).to_numpy())
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], last])]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        # Where the ids of each word lie, less where they go.
+        shift = np.repeat((self._starts[at] - ends + sizes).astype(np.int32), sizes)
+        ids = self._ids[np.arange(len(shift), dtype=np.int32) + shift]
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
+        out = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        special = pc.match_substring_regex(texts, self._special).to_numpy(zero_copy_only=False) if self._special else []
+        for row in np.flatnonzero(special):
+            out[row] = np.array(self._any.encode(texts[row].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+        return out
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words it knows from task to task."""
+    return WordTokenizer(path)
 
 
 class Corpus(NamedTuple):
@@ -247,7 +250,7 @@ def tokenize_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = _worker_tokenizer(vocabulary)
         figures = np.zeros(tokenizer.size + 2, dtype=np.int64)
         kind, types = _id_type(tokenizer.size), [pa.int64(), pa.binary(), pa.list_(pa.int64())]
         row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "ids", "figures"])
@@ -282,9 +285,12 @@ def _place_key(orders: np.ndarray, kind: np.dtype) -> Callable[[Column], Column]
     @F.arrow_udf(LongType())
     def key(ids: pa.Array) -> pa.Array:
         keys = np.zeros(len(ids), dtype=np.int64)
-        for i, raw in enumerate(ids):
-            for place in orders[:, np.frombuffer(raw.as_buffer(), kind)].min(axis=1):
-                keys[i] = (keys[i] << 63 // ORDERS) | place
+        for first in range(0, len(ids), SHARD_DOCUMENTS):
+            documents = [np.frombuffer(raw.as_buffer(), kind) for raw in ids.slice(first, SHARD_DOCUMENTS)]
+            starts, tokens = np.cumsum([0, *map(len, documents[:-1])]), np.concatenate(documents)
+            for places in orders:
+                part = keys[first : first + len(documents)]
+                part[:] = (part << 63 // ORDERS) | np.minimum.reduceat(places[tokens], starts)
         return pa.array(keys)
 
     return key
@@ -325,14 +331,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
             columns = zip(*rows) if rows else [[]] * len(_SCHEMA)
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
 
-        size = 0
+        # An index pays only when it can fill a window, and when many documents are new to it.
+        added = size = 0
         for batch in batches:
             for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 waiting.append((doc_id, np.frombuffer(raw.as_py(), kind), 0))
-                size += len(waiting[-1][1])
-                if len(waiting) >= SHARD_DOCUMENTS or size >= SHARD_TOKENS:
+                added, size = added + 1, size + len(waiting[-1][1])
+                if added >= SHARD_DOCUMENTS and size >= window or size >= SHARD_TOKENS:
                     yield flush(False)
-                    size = 0
+                    added, size = 0, sum(len(ids) - done for _, ids, done in waiting)
         if waiting:
             yield flush(True)
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +151,7 @@ def test_word_tokenizer_equals_the_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = [t or "" for _, t, *_ in made_up()] + ["It's  DON'T, x!!y 12,5% <|endoftext|>\xa0é́ ΣΑΣ.\r\n a.,'s", "ς İı ǅ ﬁ ÉÀ ß x²y 한글 각 ª"]
+    texts = [t or "" for _, t, *_ in made_up()] + ["It's  DON'T, x!!y 12,5% <|endoftext|>\xa0é́ ΣΑΣ.\r\n a.,'s", "ς İı ǅ ﬁ ÉÀ ß x²y 한글 각 ª", "A.Σ J̌ İ, x<|startoftext|>"]
     assert packing.WordTokenizer(path).encode(pa.array([None, "a b"]).slice(0, 1))[0].size == 0
     got = packing.WordTokenizer(path).encode(pa.array(texts))
     assert [list(g) for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
@@ -187,6 +187,19 @@ def test_similar_documents_from_anywhere_share_windows(spark):
     assert all(w.count(0) < 2 for w in windows.values())
 
 
+def test_many_blank_texts_are_packed_quickly(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(packing, "Bm25Index", lambda documents, corpus, make=packing.Bm25Index: built.append(1) or make(documents, corpus))
+    one = [np.zeros(1, dtype=np.uint32)] * 5000
+    windows, unused = packing.fill_windows(one, 2048, False)
+    assert [sum(p[2] for p in w) for w in windows] == [2048, 2048] and len(unused) == 904 and len(built) == 1
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    blanks = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(" ").alias("text")).coalesce(1)
+    started = time.monotonic()
+    sizes = packing.pack_documents(blanks, vocabulary).groupBy("sequence_id").agg(F.sum("length")).collect()
+    assert sum(r[1] for r in sizes) == 5000 and sum(r[1] == 2048 for r in sizes) >= 1 and time.monotonic() - started < 30
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"v{i}" for i in range(600)]
     texts = [" ".join(words), " ".join(words[:450] + [f"u{i}" for i in range(150)]), "", None]
