@@ -1,6 +1,6 @@
 """Reusable DataFrame operators.  They take column names, so they work on any
-table; the plans bind them to the clinical schema.  Operators stay lazy: none
-runs a job of its own or collects rows to the driver."""
+table; the plans bind them to the clinical schema.  None collects rows to the driver,
+and all stay lazy but those of ``large_groups``, which store their input once."""
 
 from clinmart.operators.records import (
     latest_per_key,
@@ -10,6 +10,7 @@ from clinmart.operators.records import (
     unmatched,
     matched,
 )
+from clinmart.operators.large_groups import percentiles_in_groups, rank_in_groups
 from clinmart.operators.metrics import (
     period_rollup,
     running_total,
@@ -41,6 +42,8 @@ __all__ = [
     "rank_within",
     "quantile_bucket",
     "bucket_from_rank",
+    "rank_in_groups",
+    "percentiles_in_groups",
     "pareto",
     "period_growth",
     "top_k",

@@ -9,13 +9,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.functions import as_double, div_round, from_cents, to_cents, versus_benchmark
-from clinmart.operators import mean_of_amounts, median_of_amounts, period_rollup, running_total
+from clinmart.operators import mean_of_amounts, percentiles_in_groups, period_rollup, running_total
 from clinmart.plans import sqltext as q
 from clinmart.plans.staging import employees_cte, encounters_cte
+from clinmart.sources.sinks import store_layer
 
 COMPLETED = "COMPLETED"
 
@@ -90,49 +91,30 @@ def service_line_benchmarks_of(output: DataFrame) -> DataFrame:
     """Peer statistics per service line (NULL is one line) over the rounded
     per-employee values: mean and median cost per wRVU, mean wRVU per FTE
     (NULLs ignored, 2 places) and head count (NULL costs included)."""
-    return output.groupBy("service_line").agg(
+    means = output.groupBy("service_line").agg(
         mean_of_amounts("cost_per_wrvu").alias("avg_cost_per_wrvu"),
-        median_of_amounts("cost_per_wrvu").alias("median_cost_per_wrvu"),
         mean_of_amounts("wrvu_per_fte").alias("avg_wrvu_per_fte"),
         F.count_distinct("employee_key").alias("employee_count"),
     )
+    medians = percentiles_in_groups(output, ["service_line"], to_cents("cost_per_wrvu"), {"__median": 0.5})
+    medians = medians.withColumnRenamed("service_line", "__line")
+    return means.join(medians, F.col("service_line").eqNullSafe(F.col("__line")), "left").select(
+        "service_line", "avg_cost_per_wrvu", from_cents("__median").alias("median_cost_per_wrvu"),
+        "avg_wrvu_per_fte", "employee_count",
+    )
 
 
 def employee_cost_per_wrvu(employees: DataFrame, encounters: DataFrame) -> DataFrame:
     """Output and unit cost per employee against service-line peers.
 
-    The peer statistics are window aggregates over the employee-grain table,
-    partitioned by service line: the per-employee output is computed once (a
-    join back to a grouped copy would re-run the encounter staging under a
-    different column pruning), and the cost mart's windows reuse the same
-    partitioning.  A NULL service line gets NULL benchmarks and
-    ``At Average``.  ``efficiency_ratio`` is cost over the line's mean cost;
-    ``efficiency_category`` compares cost with the line's median (lower cost
-    is ``Above Average``).
+    The per-employee output is stored once, reduced to a row of benchmarks per
+    service line, and joined to them, so that no task holds a whole line.  A NULL
+    service line gets NULL benchmarks and ``At Average``.  ``efficiency_ratio`` is
+    cost over the line's mean cost; ``efficiency_category`` compares cost with the
+    line's median (lower cost is ``Above Average``).
     """
-    out = employee_output(employees, encounters)
-    line = Window.partitionBy("service_line")
-    has_line = F.col("service_line").isNotNull()
-
-    def per_line(agg):
-        return F.when(has_line, agg.over(line))
-
-    cost = F.col("cost_per_wrvu")
-    wpf = F.col("wrvu_per_fte")
-    with_bench = out.select(
-        "*",
-        per_line(F.sum(cost)).alias("__cost_sum"),
-        per_line(F.count(cost)).alias("__cost_n"),
-        per_line(F.sum(wpf)).alias("__wpf_sum"),
-        per_line(F.count(wpf)).alias("__wpf_n"),
-        per_line(F.percentile(to_cents(cost), F.lit(0.5))).alias("__median_c"),
-        per_line(F.count(F.lit(1))).alias("employee_count"),
-    ).select(
-        "*",
-        div_round("__cost_sum", "__cost_n", 2).alias("avg_cost_per_wrvu"),
-        from_cents("__median_c").alias("median_cost_per_wrvu"),
-        div_round("__wpf_sum", "__wpf_n", 2).alias("avg_wrvu_per_fte"),
-    )
+    out = store_layer(employee_output(employees, encounters))
+    with_bench = out.join(service_line_benchmarks_of(out), "service_line", "left")
     return with_bench.select(
         "employee_key",
         "full_name",
@@ -154,7 +136,7 @@ def employee_cost_per_wrvu(employees: DataFrame, encounters: DataFrame) -> DataF
 
 def service_line_benchmarks(employees: DataFrame, encounters: DataFrame) -> DataFrame:
     """Peer benchmarks per service line, as published columns."""
-    b = service_line_benchmarks_of(employee_output(employees, encounters))
+    b = service_line_benchmarks_of(store_layer(employee_output(employees, encounters)))
     return b.select(
         "service_line",
         as_double("avg_cost_per_wrvu").alias("avg_cost_per_wrvu"),

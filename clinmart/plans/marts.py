@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.functions import as_double, pct_variance
-from clinmart.operators import quantile_bucket, rank_within, share_of_group
+from clinmart.operators import bucket_from_rank, rank_in_groups, rank_within, share_of_group
 from clinmart.plans import sqltext as q
 from clinmart.plans.intermediate import COST_CTE, MONTHLY_VOLUME_CTE
 from clinmart.plans.staging import employees_cte, encounters_cte
@@ -55,18 +55,17 @@ def cost_per_wrvu_mart(cost: DataFrame) -> DataFrame:
     by cost per wRVU ascending (NULL last) and by wRVU per FTE descending (NULL
     first) -- so 1 is best in all four -- and the percentage variance of cost
     from the line median.  Ties are broken by employee key.
-
-    Both orders share one partitioning of the table by service line.
     """
     by_cost = [F.col("cost_per_wrvu").asc_nulls_last(), F.col("employee_key").asc()]
     by_output = [F.col("wrvu_per_fte").desc_nulls_first(), F.col("employee_key").asc()]
-    line = ["service_line"]
-    return cost.select(
+    ranked = rank_in_groups(cost, ["service_line"], by_cost, "cost_efficiency_rank", "__size")
+    ranked = rank_in_groups(ranked.drop("__size"), ["service_line"], by_output, "productivity_rank", "__size")
+    return ranked.select(
         *cost.columns,
-        quantile_bucket(line, by_cost, 4).alias("cost_per_wrvu_quartile"),
-        quantile_bucket(line, by_output, 4).alias("wrvu_per_fte_quartile"),
-        rank_within(line, by_cost).alias("cost_efficiency_rank"),
-        rank_within(line, by_output).alias("productivity_rank"),
+        bucket_from_rank(F.col("cost_efficiency_rank"), F.col("__size")).alias("cost_per_wrvu_quartile"),
+        bucket_from_rank(F.col("productivity_rank"), F.col("__size")).alias("wrvu_per_fte_quartile"),
+        "cost_efficiency_rank",
+        "productivity_rank",
         as_double(pct_variance("cost_per_wrvu", "service_line_median_cost_per_wrvu", 2)).alias(
             "pct_variance_from_median"
         ),
