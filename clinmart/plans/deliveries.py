@@ -5,23 +5,28 @@ one pass over the state and not over the history behind it:
 
 * employees -- the newest cleaned version of each, before the FTE rule, so that an
   employee dropped for a missing FTE is still known;
-* encounters -- the surviving copy of each with its own NPI, before the fill;
+* encounters -- the surviving copy of each with its own NPI, before the fill, in a
+  part for each month;
 * NPI votes -- how often each provider name came with each NPI, per distinct
   delivered row, so that a delivery applied twice votes once.
 
 State belongs to one version of the raw feed, named by ``feed``. A changed feed
 starts anew, as it is taken to hold what was delivered before. Applying a delivery
 again, or in parts, stores the same rows. After a failure, apply it again.
+
+An encounter never leaves its month, so a delivery of encounters rewrites only the
+months that it has rows of, and those in which a missing NPI is filled differently
+because a provider's most frequent NPI has changed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.functions import normalize_identifier, standardize_text
 from clinmart.plans import staging
-from clinmart.sources.sinks import publish_table, read_published, table_exists
+from clinmart.sources.sinks import publish_alias, publish_parts, publish_table, read_parts, read_published, table_exists
 
 
 def merged_employee_versions(current_versions: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -99,12 +104,61 @@ def apply_employee_delivery(
     return _store(staging.finish_employees(versions, loaded_at), "stage_employees", database)
 
 
+MONTH = "month"
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, F.year("encounter_date") * 100 + F.month("encounter_date"))
+
+
+def _months(rows: DataFrame) -> set[int]:
+    return {r[0] for r in _with_month(rows).select(MONTH).where(f"{MONTH} IS NOT NULL").distinct().collect()}
+
+
+def refilled_encounters(copies: DataFrame, lookup: DataFrame, new_lookup: DataFrame) -> DataFrame:
+    """The copies without an NPI of their own whose provider gets another one from the new lookup."""
+    new = new_lookup.select(F.col("provider_name"), F.col("known_npi").alias("new_npi"))
+    changed = lookup.join(new, "provider_name", "full").where(~F.col("known_npi").eqNullSafe(F.col("new_npi")))
+    return copies.where("provider_npi IS NULL").join(changed.select("provider_name"), "provider_name", "left_semi")
+
+
+def store_encounter_copies(
+    raw: DataFrame, delivery: DataFrame, feed: str, database: str | None = None
+) -> tuple[set[int], DataFrame]:
+    """Applies a delivery to the stored copies and votes.
+
+    Returns the months whose staged rows may change, and the votes.
+    """
+    spark, name = raw.sparkSession, f"encounter_copies_{feed}"
+    before = _state("npi_votes", feed, database, npi_votes(raw))
+    votes = _store(merged_npi_votes(before, delivery), f"npi_votes_{feed}", database)
+    if not table_exists(spark, name, database):
+        publish_parts(_with_month(merged_encounter_copies(encounter_copies(raw), delivery)), name, MONTH, database)
+        return _months(read_published(spark, name, database)), votes
+    touched = _months(delivery.where("ENCOUNTER_ID IS NOT NULL AND PATIENT_MRN IS NOT NULL").select(F.col("ENCOUNTER_DATE").alias("encounter_date")))
+    copies = read_published(spark, name, database)
+    refilled = _months(refilled_encounters(copies, staging.lookup_from_votes(before), staging.lookup_from_votes(votes)))
+    merged = merged_encounter_copies(read_parts(spark, name, MONTH, touched, database), delivery)
+    publish_parts(_with_month(merged), name, MONTH, database)
+    return touched | refilled, votes
+
+
+def store_staged_encounters(
+    spark: SparkSession, months: set[int], votes: DataFrame, feed: str, database: str | None = None, loaded_at=None
+) -> DataFrame:
+    """Stages the given months anew from the stored copies, and returns all staged encounters."""
+    name = f"merged_encounters_{feed}"
+    if not table_exists(spark, name, database):
+        months = _months(read_published(spark, f"encounter_copies_{feed}", database))
+    copies = read_parts(spark, f"encounter_copies_{feed}", MONTH, months, database)
+    publish_parts(_with_month(staged_encounters(copies, votes, loaded_at)), name, MONTH, database)
+    publish_alias(spark, "stage_encounters", name, database)
+    return read_published(spark, "stage_encounters", database)
+
+
 def apply_encounter_delivery(
     raw: DataFrame, delivery: DataFrame, feed: str, database: str | None = None, loaded_at=None
 ) -> DataFrame:
     """Updates the stored staged encounters from a delivery and returns them."""
-    votes = merged_npi_votes(_state("npi_votes", feed, database, npi_votes(raw)), delivery)
-    copies = merged_encounter_copies(_state("encounter_copies", feed, database, encounter_copies(raw)), delivery)
-    votes = _store(votes, f"npi_votes_{feed}", database)
-    copies = _store(copies, f"encounter_copies_{feed}", database)
-    return _store(staged_encounters(copies, votes, loaded_at), "stage_encounters", database)
+    months, votes = store_encounter_copies(raw, delivery, feed, database)
+    return store_staged_encounters(raw.sparkSession, months, votes, feed, database, loaded_at)

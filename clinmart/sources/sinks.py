@@ -5,12 +5,17 @@ registered in the session catalog. Each write goes to a folder of its own, and t
 table then points to it: a rerun never leaves earlier rows in the table, readers
 always find it whole, and writers at the same time don't disturb each other.
 Folders of earlier versions stay for running readers; let the storage expire them.
+
+A table that grows by deliveries is stored in parts, such as months. Each part has a
+folder of its own, the table is a view of the current ones, and a write replaces only
+the parts that it has rows of.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +64,70 @@ def publish_table(
         out = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
         out = out.sortWithinPartitions(*cols)
     out.write.parquet(path)
-    if table_exists(spark, name, database) and spark.table(target).dtypes != df.dtypes:
+    if _is_view(spark, target):
+        spark.sql(f"DROP VIEW {target}")
+    elif table_exists(spark, name, database) and spark.table(target).dtypes != df.dtypes:
         spark.sql(f"DROP TABLE {target}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {target} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
     return target
 
 
+def _is_view(spark: SparkSession, target: str) -> bool:
+    return spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "VIEW"
+
+
+def _folders(spark: SparkSession, target: str) -> dict[int, str]:
+    """The current folder of each part of a table stored in parts; nothing for other tables."""
+    if not _is_view(spark, target):
+        return {}
+    found = spark.sql(f"SHOW TBLPROPERTIES {target}").where("key = 'parts'").first()
+    return {int(k): v for k, v in json.loads(found["value"]).items()} if found else {}
+
+
+def publish_parts(df: DataFrame, name: str, part: str, database: str | None = None) -> None:
+    """Replace those parts of the stored table ``name`` that ``df`` has rows of; the others stay as they are.
+
+    The whole number in column ``part`` tells a row's part and is not stored itself.
+    Readers see all replaced parts at once. A table of another kind is replaced in full.
+    """
+    spark = df.sparkSession
+    target = _qualified(spark, name, database)
+    root, version = table_location(spark, name, database), uuid.uuid4().hex
+    # Large parts are split over several tasks and files, small ones are put together.
+    df.hint("rebalance", part).write.partitionBy(part).parquet(f"{root}/{version}")
+    written = spark.read.schema(df.schema).parquet(f"{root}/{version}").select(part).distinct().collect()
+    folders = _folders(spark, target) | {row[0]: version for row in written}
+    if not folders:
+        publish_table(df.drop(part), name, database=database)
+        return
+    if table_exists(spark, name, database) and not _is_view(spark, target):
+        spark.sql(f"DROP TABLE {target}")
+    current = ",".join(f"{v}/{part}={k}" for k, v in sorted(folders.items()))
+    columns = ", ".join(f"`{c}`" for c in df.columns if c != part)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {target} TBLPROPERTIES ('parts' = '{json.dumps(folders)}') "
+        f"AS SELECT {columns} FROM parquet.`{root}/{{{current}}}`"
+    )
+
+
+def publish_alias(spark: SparkSession, name: str, source: str, database: str | None = None) -> None:
+    """Let the stored table ``name`` show the rows of another one, now and after later writes to that."""
+    target = _qualified(spark, name, database)
+    if table_exists(spark, name, database) and not _is_view(spark, target):
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {_qualified(spark, source, database)}")
+
+
+def read_parts(spark: SparkSession, name: str, part: str, parts: Collection[int], database: str | None = None) -> DataFrame:
+    """The rows of some parts of a table written by :func:`publish_parts`; no other files are looked at."""
+    target = _qualified(spark, name, database)
+    folders, root = _folders(spark, target), table_location(spark, name, database)
+    schema = read_published(spark, name, database).schema
+    paths = [f"{root}/{folders[p]}/{part}={p}" for p in sorted(parts) if p in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_published(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Read the current version of a table written by :func:`publish_table`, from any session."""
     target = _qualified(spark, name, database)
