@@ -1,7 +1,8 @@
 """Published queries: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the raw extracts as ``<name>.parquet`` (hr_employees,
-hr_employee_updates, hr_deliveries, clinic_encounters, encounter_updates).  Each function
+hr_employee_updates, hr_deliveries, clinic_encounters, encounter_updates,
+encounter_deliveries).  Each function
 reads what it needs with the declared schemas, builds the plan and returns a
 DataFrame.  The six models, the merges, the build and the refresh also store
 their tables, each in place of its previous version.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinmart.plans import (
     build,
     deliveries,
+    forecast,
     history,
     intermediate,
     investigations,
@@ -33,7 +35,13 @@ from clinmart.sources import (
     read_encounter_updates,
     read_encounters,
 )
-from clinmart.sources.tables import CLINIC_ENCOUNTERS, HR_EMPLOYEES, read_employee_deliveries, table_version
+from clinmart.sources.tables import (
+    CLINIC_ENCOUNTERS,
+    HR_EMPLOYEES,
+    read_employee_deliveries,
+    read_encounter_deliveries,
+    table_version,
+)
 from clinmart.sources.sinks import publish_table, publish_view, read_published, store_layer, table_exists
 
 
@@ -176,6 +184,14 @@ def merge_encounter_updates(spark, data_dir, database=None):
     return deliveries.apply_encounter_delivery(raw, delivery, feed, database)
 
 
+def encounter_delivery_ledger(spark, data_dir, database=None):
+    """Applies all logged deliveries to the stored encounters and reports on each."""
+    feed = f"{table_version(spark, data_dir, CLINIC_ENCOUNTERS)}_log"
+    raw, log = read_encounters(spark, data_dir), read_encounter_deliveries(spark, data_dir)
+    deliveries.apply_encounter_log(raw, log, feed, database)
+    return deliveries.delivery_ledger(raw, log)
+
+
 def staging_freshness(spark, data_dir, database=None):
     """The latest load stamp of the stored staged encounter table, which is stored first only if there is none."""
     if not table_exists(spark, "stage_encounters", database):
@@ -427,6 +443,10 @@ def approx_salary_percentiles(spark, data_dir):
 # -- over time -------------------------------------------------------------------------
 
 
+def forecast_monthly_visits(spark, data_dir, as_of="2026-01-01", horizon=3):
+    return forecast.forecast_monthly_visits(Models(spark, data_dir).trend, as_of, horizon)
+
+
 def provider_monthly_output(spark, data_dir):
     m = Models(spark, data_dir)
     return trends.provider_monthly_output(m.employees, m.encounters)

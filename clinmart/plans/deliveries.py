@@ -21,7 +21,7 @@ because a provider's most frequent NPI has changed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinmart.functions import normalize_identifier, standardize_text
@@ -111,6 +111,12 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.year("encounter_date") * 100 + F.month("encounter_date"))
 
 
+def _complete(raw: DataFrame) -> DataFrame:
+    """The rows that can be stored, with their date."""
+    complete = raw.where("ENCOUNTER_ID IS NOT NULL AND PATIENT_MRN IS NOT NULL AND ENCOUNTER_DATE IS NOT NULL")
+    return complete.withColumnRenamed("ENCOUNTER_DATE", "encounter_date")
+
+
 def _months(rows: DataFrame) -> set[int]:
     return {r[0] for r in _with_month(rows).select(MONTH).where(f"{MONTH} IS NOT NULL").distinct().collect()}
 
@@ -122,37 +128,31 @@ def refilled_encounters(copies: DataFrame, lookup: DataFrame, new_lookup: DataFr
     return copies.where("provider_npi IS NULL").join(changed.select("provider_name"), "provider_name", "left_semi")
 
 
-def store_encounter_copies(
-    raw: DataFrame, delivery: DataFrame, feed: str, database: str | None = None
-) -> tuple[set[int], DataFrame]:
-    """Applies a delivery to the stored copies and votes.
+def _merge_copies(raw: DataFrame, delivery: DataFrame, months: set[int], name: str, database: str | None) -> None:
+    """Applies a delivery, which has complete rows of the given months, to the stored copies."""
+    stored = table_exists(raw.sparkSession, name, database)
+    copies = read_parts(raw.sparkSession, name, MONTH, months, database) if stored else encounter_copies(raw)
+    merged = _with_month(merged_encounter_copies(copies, delivery))
+    publish_parts(merged, name, MONTH, database, months if stored else None)
 
-    Returns the months whose staged rows may change, and the votes.
-    """
-    spark, name = raw.sparkSession, f"encounter_copies_{feed}"
-    before = _state("npi_votes", feed, database, npi_votes(raw))
-    votes = _store(merged_npi_votes(before, delivery), f"npi_votes_{feed}", database)
-    if not table_exists(spark, name, database):
-        publish_parts(_with_month(merged_encounter_copies(encounter_copies(raw), delivery)), name, MONTH, database)
-        return _months(read_published(spark, name, database)), votes
-    touched = _months(delivery.where("ENCOUNTER_ID IS NOT NULL AND PATIENT_MRN IS NOT NULL").select(F.col("ENCOUNTER_DATE").alias("encounter_date")))
-    copies = read_published(spark, name, database)
-    refilled = _months(refilled_encounters(copies, staging.lookup_from_votes(before), staging.lookup_from_votes(votes)))
-    merged = merged_encounter_copies(read_parts(spark, name, MONTH, touched, database), delivery)
-    publish_parts(_with_month(merged), name, MONTH, database)
-    return touched | refilled, votes
-
-
-def store_staged_encounters(
-    spark: SparkSession, months: set[int], votes: DataFrame, feed: str, database: str | None = None, loaded_at=None
+
+def _restage(
+    spark: SparkSession, months: set[int], votes: DataFrame, feed: str, database: str | None, loaded_at
 ) -> DataFrame:
-    """Stages the given months anew from the stored copies, and returns all staged encounters."""
-    name = f"merged_encounters_{feed}"
-    if not table_exists(spark, name, database):
-        months = _months(read_published(spark, f"encounter_copies_{feed}", database))
-    copies = read_parts(spark, f"encounter_copies_{feed}", MONTH, months, database)
-    publish_parts(_with_month(staged_encounters(copies, votes, loaded_at)), name, MONTH, database)
+    """Stages the given months anew, and those that the votes fill differently, and returns all staged encounters.
+
+    The lookup is stored last: after a failure, the next run compares with the one that staged rows were filled by.
+    """
+    name, copies_name, lookup_name = f"merged_encounters_{feed}", f"encounter_copies_{feed}", f"npi_lookup_{feed}"
+    copies, lookup = read_published(spark, copies_name, database), staging.lookup_from_votes(votes)
+    if table_exists(spark, lookup_name, database):
+        months = months | _months(refilled_encounters(copies, read_published(spark, lookup_name, database), lookup))
+    else:
+        months = _months(copies)
+    changed = staged_encounters(read_parts(spark, copies_name, MONTH, months, database), votes, loaded_at)
+    publish_parts(_with_month(changed), name, MONTH, database)
     publish_alias(spark, "stage_encounters", name, database)
+    publish_table(lookup, lookup_name, database=database)
     return read_published(spark, "stage_encounters", database)
 
 
@@ -160,5 +160,90 @@ def apply_encounter_delivery(
     raw: DataFrame, delivery: DataFrame, feed: str, database: str | None = None, loaded_at=None
 ) -> DataFrame:
     """Updates the stored staged encounters from a delivery and returns them."""
-    months, votes = store_encounter_copies(raw, delivery, feed, database)
-    return store_staged_encounters(raw.sparkSession, months, votes, feed, database, loaded_at)
+    votes = merged_npi_votes(_state("npi_votes", feed, database, npi_votes(raw)), delivery)
+    votes = _store(votes, f"npi_votes_{feed}", database)
+    months = _months(_complete(delivery))
+    _merge_copies(raw, delivery, months, f"encounter_copies_{feed}", database)
+    return _restage(raw.sparkSession, months, votes, feed, database, loaded_at)
+
+
+def apply_encounter_log(
+    raw: DataFrame, log: DataFrame, feed: str, database: str | None = None, loaded_at=None
+) -> DataFrame:
+    """Applies logged deliveries (with DELIVERY_ID) one after another, stages what they changed and returns all staged encounters.
+
+    Rows that a delivery repeats count once.
+    """
+    # Ids rise in the order of receipt, which is all that the stamp has to tell.
+    stamp = F.timestamp_seconds("DELIVERY_ID").cast("timestamp_ntz").alias("LOADED_AT")
+    rows = log.distinct().select("DELIVERY_ID", *[c for c in log.columns if c != "DELIVERY_ID"], stamp)
+    votes = merged_npi_votes(_state("npi_votes", feed, database, npi_votes(raw)), rows)
+    votes = _store(votes, f"npi_votes_{feed}", database)
+    touched = _with_month(_complete(log)).groupBy("DELIVERY_ID").agg(F.collect_set(MONTH)).orderBy("DELIVERY_ID").collect()
+    for delivery_id, months in touched or [(None, [])]:  # without complete rows, the feed alone is stored
+        delivery = rows.where(F.col("DELIVERY_ID") == delivery_id).drop("DELIVERY_ID")
+        _merge_copies(raw, delivery, set(months), f"encounter_copies_{feed}", database)
+    return _restage(raw.sparkSession, {m for _, months in touched for m in months}, votes, feed, database, loaded_at)
+
+
+def delivery_ledger(raw: DataFrame, log: DataFrame) -> DataFrame:
+    """What each logged delivery added, corrected and repeated.
+
+    A visit is a complete (id, patient, date); its content is the set of its distinct
+    cleaned types, statuses and amounts. It is compared with the latest earlier
+    delivery that has the visit, the feed counting as the earliest. Rows without an
+    id, a patient or a date are counted as incomplete, repeated ones once.
+    """
+    key = staging.ENCOUNTER_KEY
+    rows = log.distinct()
+    missing = F.col("ENCOUNTER_ID").isNull() | F.col("PATIENT_MRN").isNull() | F.col("ENCOUNTER_DATE").isNull()
+    delivered = staging.clean_encounters(rows.where(~missing), keep=["DELIVERY_ID"])
+    known = staging.clean_encounters(raw).withColumn("DELIVERY_ID", F.lit(None).cast("long"))
+    known = known.join(delivered.select(*key).distinct(), key, "left_semi").select(*delivered.columns)
+    content = F.sort_array(F.collect_set(F.struct("visit_type", "encounter_status", "wrvu", "charge_amount")))
+    visits = known.unionByName(delivered).groupBy(*key, "DELIVERY_ID").agg(content.alias("content"))
+    before = F.lag("content").over(Window.partitionBy(*key).orderBy("DELIVERY_ID"))
+    kind = F.when(before.isNull(), "new").when(before == F.col("content"), "unchanged").otherwise("corrected")
+    seen = visits.withColumn("kind", kind).where("DELIVERY_ID IS NOT NULL")
+    months = F.when(F.col("kind") != "unchanged", F.trunc("encounter_date", "month"))
+    counts = seen.groupBy("DELIVERY_ID").agg(
+        F.count("*").alias("delivered_visits"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_visits") for k in ("new", "corrected", "unchanged")],
+        F.size(F.collect_set(months)).cast("long").alias("months_touched"),
+    )
+    incomplete = rows.groupBy("DELIVERY_ID").agg(F.count_if(missing).alias("incomplete_rows"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return incomplete.join(counts, "DELIVERY_ID", "left").select(
+        F.col("DELIVERY_ID").alias("delivery_id"),
+        *[count(c) for c in ("delivered_visits", "new_visits", "corrected_visits", "unchanged_visits", "incomplete_rows", "months_touched")],
+    )
+
+
+DELIVERY_LEDGER_SQL = """
+WITH log AS (SELECT DISTINCT * FROM encounter_deliveries),
+rows AS (
+    SELECT DELIVERY_ID, ENCOUNTER_ID, PATIENT_MRN, ENCOUNTER_DATE, VISIT_TYPE, ENCOUNTER_STATUS, WRVU, CHARGE_AMOUNT FROM log
+    UNION ALL
+    SELECT NULL, ENCOUNTER_ID, PATIENT_MRN, ENCOUNTER_DATE, VISIT_TYPE, ENCOUNTER_STATUS, WRVU, CHARGE_AMOUNT
+    FROM clinic_encounters),
+visits AS (
+    SELECT DELIVERY_ID, ENCOUNTER_ID, PATIENT_MRN, ENCOUNTER_DATE,
+           list_sort(list(DISTINCT concat_ws('|', coalesce(upper(trim(VISIT_TYPE)), '-'), coalesce(upper(trim(ENCOUNTER_STATUS)), '-'),
+               greatest(coalesce(WRVU, 0), 0), greatest(coalesce(CHARGE_AMOUNT, 0), 0)))) AS content
+    FROM rows WHERE ENCOUNTER_ID IS NOT NULL AND PATIENT_MRN IS NOT NULL AND ENCOUNTER_DATE IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT *, lag(content) OVER (PARTITION BY ENCOUNTER_ID, PATIENT_MRN, ENCOUNTER_DATE ORDER BY DELIVERY_ID NULLS FIRST) AS before
+    FROM visits),
+counts AS (
+    SELECT DELIVERY_ID, count(*) AS delivered_visits, count(*) FILTER (WHERE before IS NULL) AS new_visits,
+           count(*) FILTER (WHERE before <> content) AS corrected_visits,
+           count(*) FILTER (WHERE before = content) AS unchanged_visits,
+           count(DISTINCT date_trunc('month', ENCOUNTER_DATE)) FILTER (WHERE before IS NULL OR before <> content) AS months_touched
+    FROM compared WHERE DELIVERY_ID IS NOT NULL GROUP BY ALL),
+incomplete AS (
+    SELECT DELIVERY_ID, count(*) FILTER (WHERE ENCOUNTER_ID IS NULL OR PATIENT_MRN IS NULL OR ENCOUNTER_DATE IS NULL) AS n
+    FROM log GROUP BY ALL)
+SELECT i.DELIVERY_ID AS delivery_id, coalesce(delivered_visits, 0) AS delivered_visits, coalesce(new_visits, 0) AS new_visits,
+       coalesce(corrected_visits, 0) AS corrected_visits, coalesce(unchanged_visits, 0) AS unchanged_visits,
+       i.n AS incomplete_rows, coalesce(months_touched, 0) AS months_touched
+FROM incomplete i LEFT JOIN counts c ON i.DELIVERY_ID = c.DELIVERY_ID"""

@@ -154,12 +154,12 @@ def lookup_from_votes(votes: DataFrame) -> DataFrame:
     return best.select("provider_name", "best.known_npi")
 
 
-def clean_encounters(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_encounters(raw: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Rows with an id, renamed, text standardised, own NPI normalised and
-    measures clamped (NULL or negative becomes 0).  Extra raw columns (such as
-    a delivery's LOADED_AT) are carried through."""
+    measures clamped (NULL or negative becomes 0).  A delivery's LOADED_AT and
+    the raw columns in ``keep`` are carried through."""
     norm = normalize_identifier_strict if strict else normalize_identifier
-    extra = [c for c in raw.columns if c == "LOADED_AT"]
+    extra = [c for c in raw.columns if c == "LOADED_AT" or c in (keep or [])]
     return raw.where(F.col("ENCOUNTER_ID").isNotNull()).select(
         F.col("ENCOUNTER_ID").alias("encounter_id"),
         F.col("PATIENT_MRN").alias("patient_id"),

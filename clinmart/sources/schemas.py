@@ -55,3 +55,6 @@ ENCOUNTER_UPDATE_SCHEMA = StructType(
 
 # The log of all HR deliveries: the master's columns plus the delivery's number.
 EMPLOYEE_DELIVERY_SCHEMA = StructType([StructField("DELIVERY_ID", LongType())] + EMPLOYEE_SCHEMA.fields)
+
+# The log of all encounter deliveries, likewise.
+ENCOUNTER_DELIVERY_SCHEMA = StructType([StructField("DELIVERY_ID", LongType())] + ENCOUNTER_SCHEMA.fields)

@@ -85,10 +85,13 @@ def _folders(spark: SparkSession, target: str) -> dict[int, str]:
     return {int(k): v for k, v in json.loads(found["value"]).items()} if found else {}
 
 
-def publish_parts(df: DataFrame, name: str, part: str, database: str | None = None) -> None:
+def publish_parts(
+    df: DataFrame, name: str, part: str, database: str | None = None, parts: Collection[int] | None = None
+) -> None:
     """Replace those parts of the stored table ``name`` that ``df`` has rows of; the others stay as they are.
 
     The whole number in column ``part`` tells a row's part and is not stored itself.
+    ``parts`` names exactly the parts with rows, if that is known, and saves looking.
     Readers see all replaced parts at once. A table of another kind is replaced in full.
     """
     spark = df.sparkSession
@@ -96,8 +99,9 @@ def publish_parts(df: DataFrame, name: str, part: str, database: str | None = No
     root, version = table_location(spark, name, database), uuid.uuid4().hex
     # Large parts are split over several tasks and files, small ones are put together.
     df.hint("rebalance", part).write.partitionBy(part).parquet(f"{root}/{version}")
-    written = spark.read.schema(df.schema).parquet(f"{root}/{version}").select(part).distinct().collect()
-    folders = _folders(spark, target) | {row[0]: version for row in written}
+    if parts is None:
+        parts = [r[0] for r in spark.read.schema(df.schema).parquet(f"{root}/{version}").select(part).distinct().collect()]
+    folders = _folders(spark, target) | dict.fromkeys(parts, version)
     if not folders:
         publish_table(df.drop(part), name, database=database)
         return

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinmart.sources.schemas import (
     EMPLOYEE_DELIVERY_SCHEMA,
     EMPLOYEE_SCHEMA,
+    ENCOUNTER_DELIVERY_SCHEMA,
     ENCOUNTER_SCHEMA,
     ENCOUNTER_UPDATE_SCHEMA,
 )
@@ -24,6 +25,7 @@ HR_EMPLOYEE_UPDATES = "hr_employee_updates"
 CLINIC_ENCOUNTERS = "clinic_encounters"
 ENCOUNTER_UPDATES = "encounter_updates"
 HR_DELIVERIES = "hr_deliveries"
+ENCOUNTER_DELIVERIES = "encounter_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,6 +63,11 @@ def read_employee_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, HR_DELIVERIES, EMPLOYEE_DELIVERY_SCHEMA)
 
 
+def read_encounter_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of all encounter deliveries, each row with its DELIVERY_ID."""
+    return _read(spark, data_dir, ENCOUNTER_DELIVERIES, ENCOUNTER_DELIVERY_SCHEMA)
+
+
 def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
     """Names the stored state of a raw table by the paths, sizes and times of its files, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
