@@ -112,11 +112,15 @@ class Models:
 
 
 def stage_employees(spark, data_dir, database=None):
-    return build.store_model(Models(spark, data_dir).employees, "stage_employees", database)
+    m = Models(spark, data_dir)
+    build.store_source_tests(m.raw_employees, HR_EMPLOYEES, "stage_employees", database)
+    return build.store_model(m.employees, "stage_employees", database)
 
 
 def stage_encounters(spark, data_dir, database=None):
-    return build.store_model(Models(spark, data_dir).encounters, "stage_encounters", database)
+    m = Models(spark, data_dir)
+    build.store_source_tests(m.raw_encounters, CLINIC_ENCOUNTERS, "stage_encounters", database)
+    return build.store_model(m.encounters, "stage_encounters", database)
 
 
 def monthly_encounter_volume(spark, data_dir, database=None):
@@ -203,12 +207,12 @@ def staging_freshness(spark, data_dir, database=None):
 
 
 def quality_checks_employees(spark, data_dir, as_of=None):
-    checks = quality.quality_checks_employees(Models(spark, data_dir).employees, as_of)
+    checks = quality.quality_checks_employees(Models(spark, data_dir, stored=True).employees, as_of)
     return publish_view(checks, "quality_checks_employees")
 
 
 def quality_checks_encounters(spark, data_dir, as_of=None):
-    checks = quality.quality_checks_encounters(Models(spark, data_dir).encounters, as_of)
+    checks = quality.quality_checks_encounters(Models(spark, data_dir, stored=True).encounters, as_of)
     return publish_view(checks, "quality_checks_encounters")
 
 
@@ -223,11 +227,11 @@ def quality_checks_mart(spark, data_dir):
 
 
 def audit_employees(spark, data_dir, as_of=None):
-    return quality.audit_employees(Models(spark, data_dir).employees, as_of)
+    return quality.audit_employees(Models(spark, data_dir, stored=True).employees, as_of)
 
 
 def audit_encounters(spark, data_dir, as_of=None):
-    return quality.audit_encounters(Models(spark, data_dir).encounters, as_of)
+    return quality.audit_encounters(Models(spark, data_dir, stored=True).encounters, as_of)
 
 
 def failing_checks(spark, data_dir, as_of=None):

@@ -4,14 +4,16 @@ A check is a name, an aggregate Column giving its issue count, and an
 aggregate Column giving its ``expected`` text.  :func:`run_checks` folds every
 check on one table into a single global aggregate and unpacks it into rows of
 ``(check_name, issue_count, expected)`` -- one pass over the table however
-many checks there are.  A predicate that evaluates to NULL is never a
-violation.
+many checks there are.  Only repeated keys are counted in a pass of their own,
+which shuffles nothing but the key.  A predicate that evaluates to NULL is never
+a violation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ class Check:
     name: str
     issues: Column
     expected: Column
+    #: The issues are those of this column's values, grouped with their number ``n``.
+    per_value_of: str | None = None
 
 
 def _c(col: Column | str) -> Column:
@@ -56,8 +60,9 @@ def unique(name: str, col: str, expected: str | None = None) -> Check:
     """Rows minus distinct non-NULL values: NULL keys count as excess."""
     return Check(
         name,
-        F.count(F.lit(1)) - F.count_distinct(F.col(col)),
+        F.coalesce(F.sum("n") - F.count(F.col(col)), F.lit(0)),
         F.lit(expected or f"0 duplicate values of {col}"),
+        per_value_of=col,
     )
 
 
@@ -103,9 +108,7 @@ def type_check(name: str, df: DataFrame, col: str, allow: str) -> Check:
     return Check(name, F.lit(0 if ok else 1), F.lit(f"{col} is {dtype.simpleString()}; expected {allow}"))
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate ``checks`` over ``df`` in one aggregate; one row per check.
-    Empty input still gives every row (counts 0)."""
+def _result(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     packed = F.array(
         *[
             F.struct(
@@ -119,6 +122,16 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return df.agg(packed.alias("__checks")).select(F.inline("__checks"))
 
 
+def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate ``checks`` over ``df``, which is read once, and once more for each
+    key tested for repeats; one row per check.  Empty input still gives every row
+    (counts 0)."""
+    together = [c for c in checks if not c.per_value_of]
+    parts = [_result(df, together)] if together else []
+    parts += [_result(df.groupBy(c.per_value_of).agg(F.count("*").alias("n")), [c]) for c in checks if c.per_value_of]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def from_rows(df: DataFrame, name: str, issues: Column, expected: str) -> DataFrame:
     """A check whose count comes from an already grouped table (e.g. months
     whose shares do not add up), as one check row."""

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinmart.operators.column_tests import run_column_tests
 from clinmart.plans import deliveries, intermediate, marts, quality, schema_tests, staging
 from clinmart.sources.sinks import publish_table, publish_view, read_published
 
@@ -41,6 +42,11 @@ def store_model(df: DataFrame, name: str, database: str | None = None) -> DataFr
     return read_published(df.sparkSession, name, database)
 
 
+def store_source_tests(raw: DataFrame, source: str, model: str, database: str | None = None) -> None:
+    """Report the declared tests of a model's raw source in the table ``<model>_source_tests``."""
+    publish_table(run_column_tests({source: raw}, schema_tests.SOURCE_TESTS), f"{model}_source_tests", database=database)
+
+
 def _counts(spark: SparkSession, names, database) -> DataFrame:
     out = None
     for name in names:

@@ -4,11 +4,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from clinmart import jobs
+from clinmart.operators import checks as k
 from clinmart.plans import deliveries, quality, reports, staging
 from clinmart.sources import read_employee_updates, read_employees, read_encounter_updates, read_encounters
 from clinmart.sources.sinks import read_published
 from clinmart.sources.schemas import EMPLOYEE_SCHEMA
 from pyspark.sql.types import StructField, StructType
+from tests.conftest import duck_for
 
 AS_OF = "2025-12-31"
 
@@ -124,6 +126,24 @@ def test_models_are_stored(spark, sf0001):
         assert spark.table(f"t_models.{model.__name__}").count() == returned.count() > 0
 
 
+def test_staging_reports_its_source_tests(spark, odd):
+    con = duck_for(odd)
+    for job, source in ((jobs.stage_employees, "hr_employees"), (jobs.stage_encounters, "clinic_encounters")):
+        job(spark, odd, database="t_source")
+        for r in spark.table(f"t_source.{job.__name__}_source_tests").collect():
+            [[missing]] = con.sql(f"SELECT count(*) FILTER ({r['column_name']} IS NULL) FROM {source}").fetchall()
+            assert (r["table_name"], r["failures"], r["status"]) == (source, missing, "FAIL" if missing else "PASS")
+
+
+def test_repeated_keys_are_counted_by_themselves(spark):
+    rows = spark.createDataFrame([(i % 3 or None, "x" * i) for i in range(9)] + [(7, None)], "id long, text string")
+    checks = [k.unique("repeats", "id"), k.not_null("missing", "text"), k.row_count("rows")]
+    counts = lambda df: {r["check_name"]: r["issue_count"] for r in k.run_checks(df, checks).collect()}
+    assert counts(rows) == {"repeats": 7, "missing": 1, "rows": 10} and counts(rows.where("id > 9")) == {"repeats": 0, "missing": 0, "rows": 0}
+    plan = k.run_checks(rows, checks[:1])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Project [id#" in plan  # only the key is shuffled
+
+
 def test_deliveries_accumulate(spark, sf0001):
     employees, encounters = read_employees(spark, sf0001), read_encounters(spark, sf0001)
     people, visits = read_employee_updates(spark, sf0001), read_encounter_updates(spark, sf0001)
