@@ -5,9 +5,8 @@ between page regions leaves blank ones. Lengths are summed over a sliding window
 of lines: text surges where the sum passes a threshold and dives where it returns
 to zero. All from the first surge to the last dive is kept, short parts between them
 too, and so is the headline above. Elements that announce themselves as menus,
-adverts, forms, notices or comments go first. Where a page marks an article that
-holds most of the text found in this way, the marks set the borders instead; marks
-on less, such as on teasers, decide nothing.
+adverts, notices or comments go first, and so do forms, unless the page's text lies
+in them. An element without an end tag ends where HTML ends it.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 _HEADING = re.compile("h[1-6]")
 
-DROPPED = set("nav footer aside form menu dialog select button head".split())
+DROPPED = set("nav footer aside menu dialog select button head".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -44,6 +43,11 @@ INLINE = set(
 SPACING = {"br", "td", "th"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 REGIONS = set("div section table main article header body ul ol dl".split())
+#: Elements that may lack an end tag, with the start tags that end them. A paragraph ends before any block.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
+}
 #: Words in class, id or role that mark a part of the page as something other than its text.
 NOISE = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -67,17 +71,36 @@ def _is_noise(name: str, attributes: str, inside: bool) -> bool:
     return bool(words & (COMMENTS if name == "article" else NOISE))
 
 
+def _ends(dropped: list[str], name: str, closing: bool) -> bool:
+    """Follows a tag through a dropped element and all that is open in it; whether the tag, standing outside, ends it."""
+    if closing:
+        if name in dropped:
+            del dropped[len(dropped) - 1 - dropped[::-1].index(name) :]
+            return False
+        # The end of an element around it.
+        return name not in INLINE and name not in VOID and (dropped[0] == "p" or dropped[0] in ENDED_BY)
+    last = dropped[-1]
+    if name not in INLINE and name not in VOID and (last == "p" or name in ENDED_BY.get(last, ())):
+        dropped.pop()
+        if not dropped:
+            return True
+    if name not in VOID:
+        dropped.append(name)
+    return False
+
+
 def page_lines(page: str) -> list[tuple[str, bool, int]]:
-    """The page's lines, blank ones between regions, whether each lies in a marked article, and its heading level or 0."""
+    """The page's lines, blank ones between regions, whether each lies in a form, and its heading level or 0."""
     lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    inside, dropped, depth, at, level = 0, "", 0, 0, 0
+    dropped: list[str] = []
+    inside, forms, at, level = 0, 0, 0, 0
 
     def end_line(gap: bool) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, inside > 0, level))
+            lines.append((text, forms > 0, level))
         if gap and not inside:
             lines.extend([("", False, 0)] * WINDOW_LINES)
 
@@ -89,14 +112,16 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
         if not name:
             continue
         if dropped:
-            if name == dropped:
-                depth += -1 if token[2] else 1
-                dropped = dropped if depth else ""
-            continue
+            if not _ends(dropped, name, bool(token[2])):
+                continue
+            dropped.clear()
         if not token[2] and name not in VOID and _is_noise(name, token[4], inside > 0):
             if name not in INLINE:
                 end_line(True)
-            dropped, depth = name, 1
+            dropped.append(name)
+        elif name == "form":
+            end_line(True)
+            forms = max(0, forms + (-1 if token[2] else 1))
         elif name in SPACING:
             parts.append(" ")
         elif name not in INLINE:
@@ -107,7 +132,8 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
     if not dropped:
         parts.append(page[at:])
     end_line(False)
-    return lines
+    in_forms = sum(len(text) for text, form, _ in lines if form)
+    return lines if 2 * in_forms > sum(len(text) for text, _, _ in lines) else [line for line in lines if not line[1]]
 
 
 def _headline(page: str, lines: list[tuple[str, bool, int]]) -> int:
@@ -137,9 +163,6 @@ def main_text(page: str) -> str:
     first, end = surges[0][0], surges[-1][1]
     headline = _headline(page, lines[:first])
     kept = lines[first if headline < 0 else headline : end]
-    marked = [line for line in lines if line[1]]
-    if 2 * sum(len(text) for text, _, _ in marked) >= sum(len(text) for text, _, _ in kept):
-        kept = marked
     return "\n\n".join(text for text, _, _ in kept if text)
 
 
