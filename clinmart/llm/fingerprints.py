@@ -4,7 +4,9 @@ Each five-word shingle is hashed once; the hash's high bits name one of BINS bin
 and each bin keeps its smallest hash. An empty bin copies a bin picked by hashing
 its own number again and again until a full one comes up, which keeps estimates
 unbiased. Of every bin only BITS low-order bits are stored, as hexadecimal text;
-the estimate corrects for values that agree by chance.
+the estimate corrects for values that agree by chance. The bits are taken after the
+bin's number is mixed in, so a value that fills many bins looks different in each, and
+texts with few shingles are told apart as well as others.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def sketch(shingles: np.ndarray, picks: np.ndarray) -> bytes:
         # With very few full bins the picks can all miss; the next full bin then serves.
         later = bins[first][np.searchsorted(bins[first], empty) % len(first)]
         values[empty] = values[np.where(asked.any(axis=1), source, later)]
-    low = (mix64(values) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+    low = (mix64(values ^ mix64(np.arange(1, BINS + 1, dtype=np.uint64))) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
     return (low[0::2] << 4 | low[1::2]).tobytes()
 
 

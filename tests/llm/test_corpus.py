@@ -210,6 +210,15 @@ def test_fingerprints_estimate_similarity(spark):
     assert got[0] == 1 and abs(got[1] - true) < 0.12 and got[2:] == [0, 0]
 
 
+def test_fingerprints_tell_short_texts_apart(spark):
+    rows = [(f"one two three four w{i}",) for i in range(400)] + [("",), (None,), (" \n",)]
+    prints = fingerprints.fingerprint("a").alias("p")
+    found = [r["p"] for r in spark.createDataFrame(rows, "a string").select(prints).collect()]
+    assert len(set(found[:400])) == 400 and len(set(found[400:])) == 1 and found[400] not in found[:400]
+    pairs = spark.createDataFrame(list(zip(found[:399], found[1:400])), "a string, b string")
+    assert pairs.select(F.max(fingerprints.likeness("a", "b"))).first()[0] < 0.15
+
+
 def test_archives_read_back_and_skip(spark, tmp_path):
     rows = [(5, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (None, "http://c/", "")]
     assert warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path)) == 4
@@ -232,6 +241,19 @@ def test_main_text_with_and_without_an_article():
     assert main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_where_tags_are_missing_or_unusual():
+    story = ["A long paragraph" + " of the story" * 20, "Another one" + " with more of it" * 20]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    want = "\n\n".join(story)
+    assert main_text.main_text(f"<body><form id=page><div>{body}</div></form></body>") == want
+    assert main_text.main_text(f"<body><div>{body}</div><form><p>Your name</p><input></form></body>") == want
+    assert main_text.main_text(f"<body><div><p class=ad>Buy <b>now</b>{body}</div></body>") == want
+    assert main_text.main_text(f"<body><div><p class=ad>Buy now</div><div>{body}</div></body>") == want
+    items = f"<ul><li class=share>Tell <i>others</i><ul><li>here<li>there</ul><li>{story[0]}<li>{story[1]}</ul>"
+    assert main_text.main_text(f"<body>{items}</body>") == want
+    assert main_text.main_text(f"<body><div class=ads><p>Buy<div>now</div></div>{body}</body>") == want
+
+
 def test_main_text_beside_marked_teasers():
     body = ["A long paragraph" + " of the story" * 20, "Another one" + " with more of it" * 20]
     cards = "".join(f"<article class='card'><h3>Teaser {i}</h3><p>Read on</p></article>" for i in range(3))
