@@ -28,6 +28,14 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+#: Two hashes name a row: among very many rows, one alone could name two.
+_ROW = ["_r1", "_r2"]
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_r1", F.xxhash64("doc_id", "text")).withColumn("_r2", F.xxhash64(F.lit(1), "doc_id", "text"))
+
+
 def drop_shared_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_key_chars: int = MIN_KEY_CHARS
 ) -> DataFrame:
@@ -37,11 +45,11 @@ def drop_shared_lines(
     rows without an id count as one document. A NULL or empty text is one empty
     line; its result is an empty text. Rows are never removed.
     """
-    keyed = docs.select("doc_id", "text").withColumn("_row", F.xxhash64("doc_id", "text"))
+    keyed = _with_row(docs.select("doc_id", "text"))
     lines = (
-        keyed.select("doc_id", "_row", F.posexplode(F.transform(_lines(F.col("text")), line_key)).alias("_at", "_key"))
+        keyed.select("doc_id", *_ROW, F.posexplode(F.transform(_lines(F.col("text")), line_key)).alias("_at", "_key"))
         .where(F.length("_key") >= min_key_chars)
-        .select("doc_id", "_row", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
+        .select("doc_id", *_ROW, "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
     )
     shared = (
         lines.select("_h1", "_h2", F.coalesce("doc_id", F.lit(-1)).alias("doc_id")).distinct()
@@ -51,14 +59,14 @@ def drop_shared_lines(
     )
     dropped = (
         lines.join(shared, ["_h1", "_h2"], "left_semi")
-        .groupBy("_row").agg(F.collect_set("_at").alias("_dropped"))
+        .groupBy(*_ROW).agg(F.collect_set("_at").alias("_dropped"))
     )
     all_lines = F.col("_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dropped"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
-        docs.select(*names).withColumn("_row", F.xxhash64("doc_id", "text"))
-        .join(dropped, "_row", "left")
+        _with_row(docs.select(*names))
+        .join(dropped, _ROW, "left")
         .withColumn("_lines", _lines(F.col("text")))
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
