@@ -227,7 +227,7 @@ def write_order(mixed: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Dat
     """A row per copy, gathered by shard and shuffled inside it; shard stays as a column."""
     rows = mixed.withColumn("shard", F.explode("shards")).drop("shards")
     return (
-        rows.repartition(shards, "shard")
+        rows.repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "doc_id", "size"))
     )
 
