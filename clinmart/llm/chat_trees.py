@@ -90,9 +90,12 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         .withColumn("_n", F.row_number().over(one)).where("_n = 1").drop("_n")
     )
     present = unique.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("_there"))
+    # First messages have nothing to join; as one key they would all meet in one task.
+    first = unique.where("parent_id IS NULL").select("message_id", "parent_id")
     links = (
-        unique.select("message_id", "parent_id").join(present, "parent_id", "left")
+        unique.where("parent_id IS NOT NULL").select("message_id", "parent_id").join(present, "parent_id", "left")
         .select("message_id", F.when(F.col("_there"), F.col("parent_id")).alias("parent_id"))
+        .unionByName(first)
     )
     paths = root_paths(materialize(links))
     rank = Window.partitionBy("tree_id").orderBy(F.desc("_score"), "leaf")
