@@ -15,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinmart.plans import (
+    alerts,
+    archive,
     build,
     deliveries,
+    drilldown,
     forecast,
     history,
     intermediate,
     investigations,
     marts,
+    patients,
     profiling,
     quality,
     reports,
@@ -196,6 +200,13 @@ def encounter_delivery_ledger(spark, data_dir, database=None):
     return deliveries.delivery_ledger(raw, log)
 
 
+def archive_volume_mart(spark, data_dir, database=None):
+    """Keeps the monthly volume mart of every logged delivery, and reports what each one changed in it."""
+    name = f"encounter_volume_archive_{table_version(spark, data_dir, CLINIC_ENCOUNTERS)}"
+    raw, log = read_encounters(spark, data_dir), read_encounter_deliveries(spark, data_dir)
+    return archive.archive_volume_mart(raw, log, name, database)
+
+
 def staging_freshness(spark, data_dir, database=None):
     """The latest load stamp of the stored staged encounter table, which is stored first only if there is none."""
     if not table_exists(spark, "stage_encounters", database):
@@ -482,3 +493,31 @@ def stale_delivery_report(spark, data_dir):
 def yearly_cost_per_wrvu(spark, data_dir):
     m = Models(spark, data_dir)
     return history.yearly_cost_per_wrvu(store_layer(history.yearly_output(m.raw_employees, m.employees, m.encounters)))
+
+
+# -- follow-up ---------------------------------------------------------------------------
+
+
+def patients_to_recall(spark, data_dir, as_of="2026-01-01"):
+    return patients.patients_to_recall(read_encounters(spark, data_dir), as_of)
+
+
+def patient_panels(spark, data_dir, as_of="2026-01-01"):
+    return patients.patient_panels(staging.completed_visits(read_encounters(spark, data_dir), strict_npi=True), as_of)
+
+
+def charge_exceptions(spark, data_dir):
+    visits = staging.completed_visits(read_encounters(spark, data_dir), highest="charge_amount")
+    return alerts.charge_exceptions(store_layer(visits))
+
+
+def volume_alerts(spark, data_dir, first_month="2024-01-01", as_of="2026-01-01", threshold=3.5):
+    visits = store_layer(staging.completed_visits(read_encounters(spark, data_dir)))
+    trend = marts.encounter_volume_trend(intermediate.monthly_encounter_volume(visits))
+    output = trends.provider_monthly_output(Models(spark, data_dir).employees, visits)
+    return alerts.volume_alerts(trend, output, first_month, as_of, threshold)
+
+
+def output_drilldown(spark, data_dir):
+    visits = staging.completed_visits(read_encounters(spark, data_dir), highest="wrvu")
+    return drilldown.output_drilldown(Models(spark, data_dir).employees, visits)

@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ VOLUME_TREND_CLUSTER = ["encounter_month", "visit_type"]
 COST_MART_CLUSTER = ["service_line", "cost_efficiency_rank"]
 
 
-def encounter_volume_trend(monthly: DataFrame) -> DataFrame:
+def encounter_volume_trend(monthly: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Completed rows of the monthly volume table, one per (month, type).
 
     The filter comes first, so share and rank cover completed visits only.
     Equal counts take their ranks in visit-type order.  The windows run over
-    months x types rows, never over encounters.
+    months x types rows, never over encounters.  A table with several versions
+    of the monthly volume, told apart by the columns ``per``, gives a trend for each.
     """
     done = monthly.where(F.col("encounter_status") == "COMPLETED").select(
+        *per,
         "encounter_month",
         "visit_type",
         F.col("encounter_count").alias("completed_visits"),
@@ -37,15 +41,16 @@ def encounter_volume_trend(monthly: DataFrame) -> DataFrame:
         F.col("cumulative_completed_count").alias("cumulative_visits_by_type"),
     )
     return done.select(
+        *per,
         "encounter_month",
         "visit_type",
         "completed_visits",
         "total_wrvu",
         "avg_wrvu_per_encounter",
-        as_double(share_of_group("completed_visits", ["encounter_month"], 2)).alias("pct_of_month_visits"),
+        as_double(share_of_group("completed_visits", [*per, "encounter_month"], 2)).alias("pct_of_month_visits"),
         "cumulative_visits_by_type",
         rank_within(
-            ["encounter_month"], [F.col("completed_visits").desc(), F.col("visit_type").asc_nulls_last()]
+            [*per, "encounter_month"], [F.col("completed_visits").desc(), F.col("visit_type").asc_nulls_last()]
         ).alias("rank_in_month"),
     )
 

@@ -238,6 +238,27 @@ def stage_encounters(raw: DataFrame, loaded_at=None, strict_npi: bool = False) -
     return finish_encounters(filled, loaded_at)
 
 
+def completed_visits(raw: DataFrame, highest: str | None = None, strict_npi: bool = False) -> DataFrame:
+    """Staged encounters of which any copy is completed, for reports on work done.
+
+    Of several completed copies, the one with the ``highest`` value of a column is
+    taken. Of equally frequent NPIs of a provider, the first one in text order fills
+    gaps. Other copies are removed before any shuffle.
+    """
+    norm = normalize_identifier_strict if strict_npi else normalize_identifier
+    pairs = (
+        raw.where("PROVIDER_NPI IS NOT NULL")
+        .groupBy(standardize_text("PROVIDER_NAME").alias("provider_name"), norm("PROVIDER_NPI").alias("known_npi"))
+        .agg(F.count("*").alias("n"))
+    )
+    first = F.min(F.struct(-F.col("n"), F.col("known_npi").isNull(), "known_npi")).alias("first")
+    lookup = pairs.groupBy("provider_name").agg(first).select("provider_name", "first.known_npi")
+    done = clean_encounters(raw, strict_npi).where("encounter_status = 'COMPLETED' AND patient_id IS NOT NULL AND encounter_date IS NOT NULL")
+    filled = fill_provider_npi(done, lookup)
+    order = ([F.col(highest).desc()] if highest else []) + encounter_copy_order(filled)
+    return stamp_encounters(dedupe(filled, ENCOUNTER_KEY, order))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables).  The staged tables carry a load
 # stamp that differs per run, so these select NULL for it.
@@ -275,18 +296,20 @@ stage_employees AS (
     FROM emp_ranked WHERE rn = 1 {where})"""
 
 
-def encounters_cte(source: str = "clinic_encounters", strict: bool = False, stamp: str | None = None) -> str:
-    """CTE text defining ``stage_encounters`` over ``source``."""
+def encounters_cte(source: str = "clinic_encounters", strict: bool = False, stamp: str | None = None, first: str | None = None) -> str:
+    """CTE text defining ``stage_encounters`` over ``source``.  Copies that come ``first``
+    are preferred, and then the first of equally frequent NPIs fills gaps, not the last."""
+    npi_order = "known_npi NULLS LAST" if first else "known_npi DESC NULLS LAST"
     norm = q.norm_npi_strict if strict else q.norm_npi
     stamp_sel = f", {stamp} AS __stamp" if stamp else ""
-    stamp_order = "__stamp DESC NULLS LAST, " if stamp else ""
+    stamp_order = ("__stamp DESC NULLS LAST, " if stamp else "") + (f"{first}, " if first else "")
     return f"""
 enc_lookup_counts AS (
     SELECT trim(PROVIDER_NAME) AS provider_name, {norm('PROVIDER_NPI')} AS known_npi, count(*) AS n
     FROM {source} WHERE PROVIDER_NPI IS NOT NULL GROUP BY ALL),
 enc_lookup AS (
     SELECT provider_name, known_npi FROM (
-        SELECT *, row_number() OVER (PARTITION BY provider_name ORDER BY n DESC, known_npi DESC NULLS LAST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY provider_name ORDER BY n DESC, {npi_order}) AS rn
         FROM enc_lookup_counts) WHERE rn = 1),
 enc_clean AS (
     SELECT e.ENCOUNTER_ID AS encounter_id, e.PATIENT_MRN AS patient_id, trim(e.PROVIDER_NAME) AS provider_name,
@@ -312,6 +335,9 @@ stage_encounters AS (
     FROM enc_ranked WHERE rn = 1)"""
 
 
+#: For ``first`` of :func:`encounters_cte`: prefer completed copies.
+COMPLETED_FIRST = "encounter_status = 'COMPLETED' DESC NULLS LAST"
+
 STAGE_EMPLOYEES_SQL = "WITH" + employees_cte() + "\nSELECT * FROM stage_employees"
 STAGE_EMPLOYEES_DEFAULT_FTE_SQL = "WITH" + employees_cte(fte_rule="default") + "\nSELECT * FROM stage_employees"
 STAGE_ENCOUNTERS_SQL = "WITH" + encounters_cte() + "\nSELECT * FROM stage_encounters"

@@ -85,6 +85,11 @@ def _folders(spark: SparkSession, target: str) -> dict[int, str]:
     return {int(k): v for k, v in json.loads(found["value"]).items()} if found else {}
 
 
+def stored_parts(spark: SparkSession, name: str, database: str | None = None) -> set[int]:
+    """The parts that a table written by :func:`publish_parts` has."""
+    return set(_folders(spark, _qualified(spark, name, database)))
+
+
 def publish_parts(
     df: DataFrame, name: str, part: str, database: str | None = None, parts: Collection[int] | None = None
 ) -> None:

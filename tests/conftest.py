@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["hr_employees", "hr_employee_updates", "clinic_encounters", "encounter_updates", "hr_deliveries"]
+RAW_TABLES = ["hr_employees", "hr_employee_updates", "clinic_encounters", "encounter_updates", "hr_deliveries", "encounter_deliveries"]
 
 
 def data_root() -> str:

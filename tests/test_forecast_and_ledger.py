@@ -72,10 +72,8 @@ def test_a_log_is_applied_in_order(spark):
 
 
 def test_ledger_of_the_stored_log(spark, odd):
-    con = duck_for(odd)
-    con.sql(f"CREATE VIEW encounter_deliveries AS SELECT * FROM '{odd}/encounter_deliveries.parquet'")
     database = f"t_{uuid.uuid4().hex}"
-    assert_same_rows(jobs.encounter_delivery_ledger(spark, odd, database), con, deliveries.DELIVERY_LEDGER_SQL)
+    assert_same_rows(jobs.encounter_delivery_ledger(spark, odd, database), duck_for(odd), deliveries.DELIVERY_LEDGER_SQL)
     # Every delivered visit is stored once.
     raw, log = read_encounters(spark, odd), read_encounter_deliveries(spark, odd)
     both = staging.clean_encounters(raw).unionByName(staging.clean_encounters(log))

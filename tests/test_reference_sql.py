@@ -5,7 +5,10 @@ NULLs, repeated rows and repeated keys."""
 import pytest
 
 from clinmart import jobs
-from clinmart.plans import history, intermediate, investigations, marts, profiling, reports, schema_tests, staging, trends
+from clinmart.plans import (
+    alerts, archive, drilldown, history, intermediate, investigations, marts, patients, profiling, reports, schema_tests, staging,
+    trends,
+)
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -38,6 +41,12 @@ CASES = [
     ("patient_cohorts", trends.PATIENT_COHORTS_SQL, ()),
     ("unattributed_encounters", trends.UNATTRIBUTED_ENCOUNTERS_SQL, ()),
     ("stale_delivery_report", history.STALE_DELIVERY_REPORT_SQL, ()),
+    ("patients_to_recall", patients.PATIENTS_TO_RECALL_SQL, ()),
+    ("patient_panels", patients.PATIENT_PANELS_SQL, ()),
+    ("charge_exceptions", alerts.CHARGE_EXCEPTIONS_SQL, ()),
+    ("volume_alerts", alerts.VOLUME_ALERTS_SQL, ()),
+    ("output_drilldown", drilldown.OUTPUT_DRILLDOWN_SQL, ()),
+    ("archive_volume_mart", archive.VOLUME_CHANGES_SQL, ()),
 ]
 
 
