@@ -2,14 +2,18 @@
 
 One classifier reads the text (letter frequencies, repetition, line and word
 lengths), the other the metadata (language, source, length). Both start from the
-labelled documents. In each round a view labels the unlabelled documents it is
-surest about, and the other view learns from them. Held-back labels then
-calibrate both views and weigh them against each other, and the joint model
-scores every document.
-
-Fitting uses at most LABELLED labelled and UNLABELLED other documents, chosen by
-a hash of the id, so the driver holds a few megabytes whatever the corpus; scoring
-runs on all documents where they lie.
+labelled documents. In each round a view labels all other documents that it is sure
+about, and the other view learns from them. Held-back labels then calibrate both
+views and weigh them against each other, and the joint model scores every document.
+
+Each round is a pass of Spark over the whole corpus. What a view learns from are sums
+over the documents: the slope of its loss, and a bound on the curvature, which make a
+quadratic that the loss never exceeds. So the driver holds the features of at most
+LABELLED labelled documents and a few matrices, whatever the corpus. The sums are
+whole numbers, so they don't depend on the order in which tasks end.
+
+Repeated rows are scored one by one and count in every round; of a labelled
+document, the row that is first by text counts.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +32,15 @@ from clinmart.llm.shingles import chunks, word_hashes
 from clinmart.llm.text import read_table
 
 LABELLED = 4_000
-UNLABELLED = 4_000
 ROUNDS = 3
 CONFIDENT = 0.95
-TEACHES = 400
+#: All documents that a view labels for the other weigh as much as this share of the labelled ones, in each class.
+TAUGHT_SHARE = 0.4
 THRESHOLD = 0.5
 HELD_BACK = 0.25
 HASHED_METADATA = 64
+#: Sums are kept in units of this size.
+UNIT = 2.0**-20
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -64,6 +71,19 @@ def metadata_features(langs: list, sources: list, sizes: list) -> np.ndarray:
     return out
 
 
+def _with_constant(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(x))])
+
+
+@dataclass
+class Lesson:
+    """What documents labelled by the other view add to the loss: at most a quadratic around the weights ``at``."""
+
+    at: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
 @dataclass
 class Logistic:
     """Logistic regression with an L2 penalty, fitted by Newton's method."""
@@ -71,14 +91,18 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> Logistic:
-        x = np.column_stack([x, np.ones(len(x))])
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, lesson: Lesson | None = None) -> Logistic:
+        x = _with_constant(x)
         weights = np.zeros(x.shape[1])
         ridge = penalty * np.eye(x.shape[1])
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
             slope = x.T @ (p - y) + ridge @ weights
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, slope)
+            curvature = (x * (p * (1 - p))[:, None]).T @ x + ridge
+            if lesson:
+                slope += lesson.slope + lesson.curvature @ (weights - lesson.at)
+                curvature += lesson.curvature
+            step = np.linalg.solve(curvature, slope)
             weights -= step
             if np.abs(step).max() < 1e-6:
                 break
@@ -103,29 +127,12 @@ class QualityModel:
     joint: Logistic
 
     @classmethod
-    def fit(cls, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-        """labels: 1 good, 0 poor, -1 unknown; the order of rows must be random."""
-        known = np.flatnonzero(labels >= 0)
-        held = known[: max(2, int(HELD_BACK * len(known)))]
-        known, unknown = np.setdiff1d(known, held), np.flatnonzero(labels < 0)
-        taught = [labels.copy(), labels.copy()]
-        for view in taught:
-            view[held] = -1
-        models = []
-        for step in range(rounds + 1):
-            models = [Logistic.fit(x[t >= 0], t[t >= 0]) for x, t in zip(views, taught)]
-            if step == rounds or not len(unknown):
-                break
-            for teacher, pupil in ((0, 1), (1, 0)):
-                chance = _chance(models[teacher].logit(views[teacher][unknown]))
-                sure = np.maximum(chance, 1 - chance)
-                best = np.argsort(-sure, kind="stable")[: TEACHES * (step + 1)]
-                best = best[sure[best] >= CONFIDENT]
-                taught[pupil][unknown[best]] = chance[best] > 0.5
-        logits = [m.logit(x[held])[:, None] for m, x in zip(models, views)]
-        scales = [Logistic.fit(x, labels[held], 1.0) for x in logits]
+    def calibrated(cls, models: list[Logistic], views: list[np.ndarray], labels: np.ndarray) -> QualityModel:
+        """Combines the two models by documents that neither has seen."""
+        logits = [m.logit(x)[:, None] for m, x in zip(models, views)]
+        scales = [Logistic.fit(x, labels, 1.0) for x in logits]
         both = np.column_stack([s.logit(x) for s, x in zip(scales, logits)])
-        return cls(*models, *scales, Logistic.fit(both, labels[held], 1.0))
+        return cls(*models, *scales, Logistic.fit(both, labels, 1.0))
 
     def score(self, text: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chances of good quality by text, by metadata and by both."""
@@ -140,41 +147,87 @@ def _views(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text_features(texts), metadata_features(*(table.column(c).to_pylist() for c in ("lang", "source", "n_chars")))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """The model for docs (doc_id, text, lang, source, n_chars) and labels (doc_id, quality).
-
-    None if the labels don't show both good and poor documents. Conflicting labels
-    of one document count as poor.
-    """
+def _labelled_features(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, labels and both views of at most LABELLED labelled documents, in random but fixed order."""
     order = F.xxhash64(F.lit("sample"), "doc_id")
     known = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(order, "doc_id").limit(LABELLED)
     )
-    others = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(order, "doc_id").limit(UNLABELLED)
-    sample = known.join(others, "doc_id", "full").select("doc_id", F.coalesce("quality", F.lit(-1)).alias("quality"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, metadata = _views(batch)
-            columns = [[r.astype("<f4").tobytes() for r in x] for x in (text, metadata)]
+            columns = [[r.astype("<f4").tobytes() for r in x] for x in _views(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality").cast(pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
                 ["doc_id", "quality", "text", "metadata"],
             )
 
-    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "quality", "text", "lang", "source", "n_chars")
+    first = F.min(F.struct("text", "lang", "source", "n_chars")).alias("row")
+    rows = docs.join(F.broadcast(known), "doc_id").groupBy("doc_id", "quality").agg(first).select("doc_id", "quality", "row.*")
     found = rows.mapInArrow(features, "doc_id long, quality int, text binary, metadata binary").toArrow()
-    quality = found.column("quality").to_numpy()
-    if min((quality == 0).sum(), (quality == 1).sum()) < 4:
-        return None
     ids = found.column("doc_id").to_numpy()
     shuffled = np.lexsort((ids, ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    views = tuple(
+    views = [
         np.frombuffer(b"".join(found.column(c).to_pylist()), dtype="<f4").reshape(len(ids), -1)[shuffled].astype(np.float64)
         for c in ("text", "metadata")
-    )
-    return QualityModel.fit(views, quality[shuffled])
+    ] if len(ids) else []
+    return ids[shuffled], found.column("quality").to_numpy()[shuffled], views
+
+
+def _lessons(docs: DataFrame, models: list[Logistic], labelled: np.ndarray, weights: tuple[float, float]) -> list[Lesson]:
+    """What each view learns from all documents that the other one is sure about, except the labelled ones.
+
+    In each class, the documents together weigh as much as ``weights`` says, or one each if they are fewer.
+    """
+    sizes = [len(m.weights) for m in models]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For each pupil and class: the number of documents, the slope, and the curvature.
+        total = [[np.zeros(1 + d + d * d) for _ in (0, 1)] for d in sizes]
+        for batch in batches:
+            new = ~np.asarray(pc.is_in(batch.column("doc_id"), value_set=pa.array(labelled, pa.int64())))
+            views = _views(batch)
+            for pupil, teacher in ((0, 1), (1, 0)):
+                chance = _chance(models[teacher].logit(views[teacher]))
+                for label, sure in enumerate((chance <= 1 - CONFIDENT, chance >= CONFIDENT)):
+                    x = views[pupil][new & sure]
+                    missed, x = _chance(models[pupil].logit(x)) - label, _with_constant(x)
+                    # p * (1 - p) is at most a quarter.
+                    total[pupil][label] += np.concatenate([[len(x)], missed @ x, (x.T @ x).ravel() / 4])
+        values = np.rint(np.concatenate([t for own in total for t in own]) / UNIT).astype(np.int64)
+        at = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], ["at", "value"])
+
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(sums, "at long, value long")
+    found = rows.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    flat = np.zeros(sum(2 * (1 + d + d * d) for d in sizes))
+    flat[found.column("at").to_numpy()] = found.column("value").to_numpy() * UNIT
+    lessons = []
+    for model, d in zip(models, sizes):
+        own, flat = np.split(flat, [2 * (1 + d + d * d)])
+        own = sum(part * min(1.0, w / max(part[0], 1.0)) for part, w in zip(own.reshape(2, -1), weights))
+        lessons.append(Lesson(model.weights, own[1 : d + 1], own[d + 1 :].reshape(d, d)))
+    return lessons
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """The model for docs (doc_id, text, lang, source, n_chars) and labels (doc_id, quality).
+
+    None if the labels don't show both good and poor documents. Conflicting labels
+    of one document count as poor.
+    """
+    ids, quality, views = _labelled_features(docs, labels)
+    if min((quality == 0).sum(), (quality == 1).sum()) < 4:
+        return None
+    held = max(2, int(HELD_BACK * len(ids)))
+    y, seen = quality[held:], [x[held:] for x in views]
+    models = [Logistic.fit(x, y) for x in seen]
+    weights = (TAUGHT_SHARE * (y == 0).sum(), TAUGHT_SHARE * (y == 1).sum())
+    for _ in range(rounds):
+        lessons = _lessons(docs, models, ids, weights)
+        models = [Logistic.fit(x, y, lesson=lesson) for x, lesson in zip(seen, lessons)]
+    return QualityModel.calibrated(models, [x[:held] for x in views], quality[:held])
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
