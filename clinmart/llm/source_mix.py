@@ -25,6 +25,8 @@ from clinmart.sources.sinks import materialize
 
 BLOCKS = 1024
 SHARDS = 64
+#: Text that a task shuffles and writes at a time, about.
+PIECE_BYTES = 1 << 28
 MAX_REPEATS = 3
 SEED = 7
 
@@ -223,11 +225,22 @@ def mix_sources(
     )
 
 
-def write_order(mixed: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """A row per copy, gathered by shard and shuffled inside it; shard stays as a column."""
+def pieces_per_shard(docs: DataFrame, shards: int = SHARDS) -> int:
+    """How many pieces keep each task of write_order at about PIECE_BYTES of text. A mix is never larger than its input."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return -(-size // (shards * PIECE_BYTES)) or 1
+
+
+def write_order(mixed: DataFrame, shards: int = SHARDS, seed: int = SEED, pieces: int = 1) -> DataFrame:
+    """A row per copy, gathered by shard and shuffled inside it; shard stays as a column.
+
+    Large shards are dealt to several pieces at random, so each piece is mixed as its
+    shard is. Every piece is a task and a file of its own.
+    """
     rows = mixed.withColumn("shard", F.explode("shards")).drop("shards")
+    piece = F.pmod(F.xxhash64(F.lit("piece"), F.lit(seed), "shard", "doc_id", "size"), F.lit(pieces))
     return (
-        rows.repartitionById(shards, F.col("shard").cast("int"))
+        rows.repartitionById(shards * pieces, (F.col("shard") * pieces + piece).cast("int"))
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "shard", "doc_id", "size"))
     )
 

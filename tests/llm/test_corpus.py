@@ -9,6 +9,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -131,6 +132,40 @@ def test_mix_comes_near_its_targets(spark):
     assert len(shards) == 5 and max(r[1] for r in shards) < 1.5 * min(r[1] for r in shards)
 
 
+def test_large_shards_are_written_in_pieces(spark, monkeypatch):
+    rows = [(i, "w " * (1 + i % 9), f"s{i % 2}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mix_sources(docs, [1.0], shards=2)
+    assert source_mix.pieces_per_shard(docs) == 1
+    monkeypatch.setattr(source_mix, "PIECE_BYTES", 2_000)  # the texts have 9,000 bytes
+    pieces = source_mix.pieces_per_shard(docs, 2)
+    assert pieces == 3
+    written = source_mix.write_order(mixed, 2, pieces=pieces).withColumn("task", F.spark_partition_id())
+    tasks = written.groupBy("task").agg(F.count_distinct("shard"), F.count("*")).collect()
+    assert len(tasks) == 6 and {r[1] for r in tasks} == {1} and all(100 < r[2] < 200 for r in tasks)
+    assert sorted(r[0] for r in written.select("doc_id").collect()) == list(range(900))
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    """From invented documents to token ids: junk, a shared line and copies go, everything else arrives once."""
+    rng = random.Random(5)
+    own = {i: " ".join(f"word{rng.randrange(5000)}" for _ in range(rng.choice([12, 90, 4000]))) for i in range(30)}
+    texts = {i: t + "\n  Read MORE here" if i < 12 else t for i, t in own.items()}
+    texts |= {100: own[20], 101: own[20], 102: "buy now " * 40, 103: None, 104: "", 105: "too short"}
+    rows = [(i, t, "en", "web", None) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE))
+    want = {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in own.items()}
+    got, windows = collections.defaultdict(list), collections.Counter()
+    for r in sorted(pieces, key=lambda r: (r["doc_id"], r["start"])):
+        assert r["start"] == len(got[r["doc_id"]])
+        got[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+        windows[r["sequence_id"]] += r["length"]
+    assert got == want and max(windows.values()) <= packing.WINDOW
+
+
 def test_reply_trees_take_the_best_branch_and_read_back(spark):
     # Made-up chat turns; one is a control string of another template.
     rows = [
