@@ -44,7 +44,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, in shuffled shards."""
-    return source_mix.write_order(source_mix.mix_sources(docs, SOURCE_WEIGHTS)).select(*docs.columns)
+    mixed = source_mix.mix_sources(docs, SOURCE_WEIGHTS)
+    return source_mix.write_order(mixed, pieces=source_mix.pieces_per_shard(docs)).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
