@@ -181,10 +181,13 @@ def _lessons(docs: DataFrame, models: list[Logistic], labelled: np.ndarray, weig
     In each class, the documents together weigh as much as ``weights`` says, or one each if they are fewer.
     """
     sizes = [len(m.weights) for m in models]
+    # The curvature is symmetric, so half of it is enough.
+    halves = [np.triu_indices(d) for d in sizes]
+    lengths = [1 + d + len(half[0]) for d, half in zip(sizes, halves)]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # For each pupil and class: the number of documents, the slope, and the curvature.
-        total = [[np.zeros(1 + d + d * d) for _ in (0, 1)] for d in sizes]
+        total = [np.zeros((2, n)) for n in lengths]
         for batch in batches:
             new = ~np.asarray(pc.is_in(batch.column("doc_id"), value_set=pa.array(labelled, pa.int64())))
             views = _views(batch)
@@ -194,20 +197,22 @@ def _lessons(docs: DataFrame, models: list[Logistic], labelled: np.ndarray, weig
                     x = views[pupil][new & sure]
                     missed, x = _chance(models[pupil].logit(x)) - label, _with_constant(x)
                     # p * (1 - p) is at most a quarter.
-                    total[pupil][label] += np.concatenate([[len(x)], missed @ x, (x.T @ x).ravel() / 4])
-        values = np.rint(np.concatenate([t for own in total for t in own]) / UNIT).astype(np.int64)
-        at = np.flatnonzero(values)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at])], ["at", "value"])
-
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(sums, "at long, value long")
-    found = rows.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    flat = np.zeros(sum(2 * (1 + d + d * d) for d in sizes))
+                    total[pupil][label] += np.concatenate([[len(x)], missed @ x, (x.T @ x)[halves[pupil]] / 4])
+        values = np.rint(np.concatenate([t.ravel() for t in total]) / UNIT).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.int64()))], ["sums"])
+
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(sums, "sums array<long>")
+    entries = rows.select(F.posexplode("sums").alias("at", "value")).where("value <> 0")
+    found = entries.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    flat = np.zeros(2 * sum(lengths))
     flat[found.column("at").to_numpy()] = found.column("value").to_numpy() * UNIT
     lessons = []
-    for model, d in zip(models, sizes):
-        own, flat = np.split(flat, [2 * (1 + d + d * d)])
+    for model, d, half, n in zip(models, sizes, halves, lengths):
+        own, flat = np.split(flat, [2 * n])
         own = sum(part * min(1.0, w / max(part[0], 1.0)) for part, w in zip(own.reshape(2, -1), weights))
-        lessons.append(Lesson(model.weights, own[1 : d + 1], own[d + 1 :].reshape(d, d)))
+        curvature = np.zeros((d, d))
+        curvature[half] = curvature.T[half] = own[d + 1 :]
+        lessons.append(Lesson(model.weights, own[1 : d + 1], curvature))
     return lessons
 
 
