@@ -40,12 +40,8 @@ def _stamped(rows: DataFrame) -> DataFrame:
     return rows if "LOADED_AT" in rows.columns else rows.withColumn("LOADED_AT", F.lit(None).cast("timestamp_ntz"))
 
 
-def encounter_copies(raw: DataFrame) -> DataFrame:
-    """The latest delivered copy of every encounter, with its own NPI only."""
-    return staging.one_copy_per_encounter(staging.clean_encounters(_stamped(raw)), "LOADED_AT")
-
-
 def merged_encounter_copies(copies: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The latest delivered copy of every encounter, with its own NPI only."""
     rows = copies.unionByName(staging.clean_encounters(_stamped(delivery)))
     return staging.one_copy_per_encounter(rows, "LOADED_AT")
 
@@ -131,7 +127,7 @@ def refilled_encounters(copies: DataFrame, lookup: DataFrame, new_lookup: DataFr
 def _merge_copies(raw: DataFrame, delivery: DataFrame, months: set[int], name: str, database: str | None) -> None:
     """Applies a delivery, which has complete rows of the given months, to the stored copies."""
     stored = table_exists(raw.sparkSession, name, database)
-    copies = read_parts(raw.sparkSession, name, MONTH, months, database) if stored else encounter_copies(raw)
+    copies = read_parts(raw.sparkSession, name, MONTH, months, database) if stored else staging.clean_encounters(_stamped(raw))
     merged = _with_month(merged_encounter_copies(copies, delivery))
     publish_parts(merged, name, MONTH, database, months if stored else None)
 
@@ -170,8 +166,10 @@ def apply_encounter_delivery(
 def apply_encounter_log(
     raw: DataFrame, log: DataFrame, feed: str, database: str | None = None, loaded_at=None
 ) -> DataFrame:
-    """Applies logged deliveries (with DELIVERY_ID) one after another, stages what they changed and returns all staged encounters.
+    """Applies logged deliveries (with DELIVERY_ID), stages what they changed and returns all staged encounters.
 
+    The latest copy of an encounter is the same whether deliveries are applied one by one
+    or together, so each month is rewritten once, however many deliveries have rows of it.
     Rows that a delivery repeats count once.
     """
     # Ids rise in the order of receipt, which is all that the stamp has to tell.
@@ -179,11 +177,9 @@ def apply_encounter_log(
     rows = log.distinct().select("DELIVERY_ID", *[c for c in log.columns if c != "DELIVERY_ID"], stamp)
     votes = merged_npi_votes(_state("npi_votes", feed, database, npi_votes(raw)), rows)
     votes = _store(votes, f"npi_votes_{feed}", database)
-    touched = _with_month(_complete(log)).groupBy("DELIVERY_ID").agg(F.collect_set(MONTH)).orderBy("DELIVERY_ID").collect()
-    for delivery_id, months in touched or [(None, [])]:  # without complete rows, the feed alone is stored
-        delivery = rows.where(F.col("DELIVERY_ID") == delivery_id).drop("DELIVERY_ID")
-        _merge_copies(raw, delivery, set(months), f"encounter_copies_{feed}", database)
-    return _restage(raw.sparkSession, {m for _, months in touched for m in months}, votes, feed, database, loaded_at)
+    months = _months(_complete(log))
+    _merge_copies(raw, rows.drop("DELIVERY_ID"), months, f"encounter_copies_{feed}", database)
+    return _restage(raw.sparkSession, months, votes, feed, database, loaded_at)
 
 
 def delivery_ledger(raw: DataFrame, log: DataFrame) -> DataFrame:

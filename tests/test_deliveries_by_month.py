@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from clinmart.plans import deliveries, staging
-from clinmart.sources.schemas import ENCOUNTER_SCHEMA
+from clinmart.sources.schemas import ENCOUNTER_DELIVERY_SCHEMA, ENCOUNTER_SCHEMA
 from clinmart.sources.sinks import publish_parts, publish_table, read_parts, read_published
 
 
@@ -62,6 +62,17 @@ def test_an_empty_delivery_changes_nothing(state):
     assert files_by_month(before) == files_by_month(deliver([])) and before.count() == 4
 
 
+def test_a_log_rewrites_a_month_once(spark, state, monkeypatch):
+    raw, _ = state
+    written = []
+    monkeypatch.setattr(deliveries, "publish_parts", lambda df, name, *rest: written.append(name) or publish_parts(df, name, *rest))
+    log = [(i, *visit(1, 1, None, status)) for i, status in enumerate(["Cancelled", "No-Show", "Completed", "Pending"], 1)]
+    rows = spark.createDataFrame(log[::-1], ENCOUNTER_DELIVERY_SCHEMA)
+    after = deliveries.apply_encounter_log(raw, rows, "log", f"t_{uuid.uuid4().hex}")
+    assert written == ["encounter_copies_log", "merged_encounters_log"]
+    assert [r["encounter_status"] for r in after.where("encounter_id = 'ENC1'").collect()] == ["PENDING"] and after.count() == 4
+
+
 def test_parts_of_a_table(spark):
     database = f"t_{uuid.uuid4().hex}"
     publish_table(spark.range(3).toDF("x"), "numbers", database=database)
