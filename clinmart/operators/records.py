@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
+#: Rows to fill that share a key are spread over this many tasks, at the price of as many copies of the lookup.
+FILL_PARTS = 16
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
@@ -84,17 +88,29 @@ def fill_from_lookup(
 
     A present value is never overwritten and a NULL key gets no fill.  The
     lookup is read with the query, never kept between queries, so a replaced
-    feed is filled from its own values.  Adaptive execution broadcasts a small
-    lookup and splits the rows of a very frequent key.
+    feed is filled from its own values.
+
+    A very frequent key doesn't gather its rows in one task: rows that need no
+    fill are spread over all tasks by their content, the others over
+    ``FILL_PARTS`` parts of their key, each of which meets a copy of the lookup.
+    Only the lookup is held in memory for the join, the rows are not sorted.
     """
     lk = lookup.where(F.col(lookup_key).isNotNull() & F.col(lookup_value).isNotNull()).select(
-        F.col(lookup_key).alias("__lk_key"), F.col(lookup_value).alias("__lk_value")
+        F.col(lookup_key).alias("__lk_key"),
+        F.col(lookup_value).alias("__lk_value"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FILL_PARTS - 1).cast("long"))).alias("__lk_part"),
     )
+    content = F.xxhash64(*_cols(df.columns))
+    to_fill = F.col(value).isNull() & F.col(key).isNotNull()
+    # Parts below 0 meet no lookup row.
+    part = F.when(to_fill, F.pmod(content, F.lit(FILL_PARTS))).otherwise(F.least(content, -1 - content))
     # Output keeps df's column order, with ``out`` in place of ``value`` when
     # the names agree, else appended.
     order = list(df.columns) if out in df.columns else [*df.columns, out]
     filled = F.coalesce(F.col(value), F.col("__lk_value"))
-    joined = df.join(lk, df[key] == lk["__lk_key"], "left")
+    parted = df.withColumn("__part", part)
+    same = (parted[key] == lk["__lk_key"]) & (parted["__part"] == lk["__lk_part"])
+    joined = parted.join(lk.hint("shuffle_hash"), same, "left")
     return joined.select(*[filled.alias(out) if c == out else F.col(c) for c in order])
 
 

@@ -1,12 +1,13 @@
-"""Ranks and percentiles of groups that span many tasks."""
+"""Ranks, percentiles and fills of groups that span many tasks."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from clinmart.operators import bucket_from_rank, percentiles_in_groups, rank_in_groups
+from clinmart.operators import bucket_from_rank, fill_from_lookup, percentiles_in_groups, rank_in_groups
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,21 @@ def test_no_rows(costs):
     none = costs.where("id < 0")
     assert rank_in_groups(none, ["line"], [F.col("cost")], "place", "n").count() == 0
     assert percentiles_in_groups(none, ["line"], F.col("cost"), {"mid": 0.5}).count() == 0
+
+
+def test_rows_of_a_frequent_key_are_filled_in_many_tasks(spark):
+    own, key = F.when(F.col("id") % 2 == 0, "own"), F.when(F.col("id") % 10 > 0, "A")
+    rows = spark.range(0, 4000, 1, 1).select("id", key.alias("key"), own.alias("value"))
+    lookup = spark.createDataFrame([("A", "found"), ("B", "other"), ("C", None)], "k string, v string")
+    # Spark must neither copy the lookup to all tasks nor put small tasks together.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        filled = fill_from_lookup(rows, lookup, "key", "value", "k", "v", "value").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["id"]: r["value"] for r in filled} == {i: "own" if i % 2 == 0 else "found" for i in range(4000)}
+    assert len(filled) == 4000 and max(Counter(r["task"] for r in filled).values()) < 2000
