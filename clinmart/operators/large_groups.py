@@ -69,11 +69,12 @@ def percentiles_in_groups(df: DataFrame, groups: Sequence[str], value: Column, p
         .withColumn("__wanted", F.filter(around, lambda k: (k >= F.col("__before")) & (k < F.col("__before") + F.col("__n"))))
         .where(F.size("__wanted") > 0)
     )
-    counted = _join_groups(values, ranges.drop("__n"), keys).where("__wanted IS NOT NULL").groupBy(*keys, "__v").agg(
-        F.count("*").alias("__n"), *[F.any_value(c).alias(c) for c in ("__size", "__before", "__wanted")]
+    # Numbers alone are aggregated in a hash table of the distinct values; an array among them would make each task sort all its rows.
+    counted = _join_groups(values, ranges.drop("__n", "__wanted"), keys).where("__size IS NOT NULL").groupBy(*keys, "__v").agg(
+        F.count("*").alias("__n"), *[F.any_value(c).alias(c) for c in ("__size", "__before")]
     )
     last = F.col("__before") + F.sum("__n").over(Window.partitionBy(*keys).orderBy("__v"))
-    held = F.filter("__wanted", lambda k: (k >= F.col("__last") - F.col("__n")) & (k < F.col("__last")))
+    held = F.filter(around, lambda k: (k >= F.col("__last") - F.col("__n")) & (k < F.col("__last")))
     found = counted.withColumn("__last", last).select(*groups, "__size", "__v", F.explode(held).alias("__k"))
     # At most two values for each point are left of a group.
     by_place = F.map_from_entries(F.collect_list(F.struct("__k", "__v")))

@@ -49,6 +49,12 @@ def test_percentiles_equal_the_aggregate(costs):
         assert a[0] == b[0] and tuple(a)[1:] == pytest.approx(tuple(b)[1:])
 
 
+def test_percentiles_sort_no_rows_to_count_values(costs, capsys):
+    percentiles_in_groups(costs, ["line"], F.col("cost"), {"mid": 0.5}).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_no_rows(costs):
     none = costs.where("id < 0")
     assert rank_in_groups(none, ["line"], [F.col("cost")], "place", "n").count() == 0
